@@ -26,14 +26,16 @@ def fold_sorted(df: DataFrame, keys: list[str], order: list[str],
                 init: Callable[[tuple], Any],
                 step: Callable[[Any, dict], tuple[Any, list[tuple]]],
                 schema: T.StructType, setup: Callable[[], Any] | None = None,
-                teardown: Callable[[Any], None] | None = None) -> DataFrame:
+                teardown: Callable[[Any], None] | None = None,
+                finish: Callable[[tuple, Any], list[tuple]] | None = None) -> DataFrame:
     """Fold each key's records in ``order``.
 
     ``init(key)`` gives the starting state of a key; ``step(state, record)``
     returns the new state and the output rows (tuples matching ``schema``) for
     one record, given as a dict of column values.  ``setup`` runs once per
     task before the first record (its result is passed as ``record['_ctx']``),
-    and ``teardown`` once after the last.
+    and ``teardown`` once after the last.  ``finish(key, state)``, when
+    given, adds output rows once a key's records are all folded.
     """
     names = [f.name for f in schema.fields]
 
@@ -49,12 +51,16 @@ def fold_sorted(df: DataFrame, keys: list[str], order: list[str],
                     rec = dict(zip(cols, values))
                     k = tuple(rec[c] for c in keys)
                     if k != current:
+                        if finish and state is not None:
+                            out.extend(finish(current, state))
                         current, state = k, init(k)
                     if ctx is not None:
                         rec["_ctx"] = ctx
                     state, rows = step(state, rec)
                     out.extend(rows)
                 yield pd.DataFrame(out, columns=names)
+            if finish and state is not None:
+                yield pd.DataFrame(finish(current, state), columns=names)
         finally:
             if teardown:
                 teardown(ctx)

@@ -32,50 +32,64 @@ def _cols(xs):
     return [F.col(x) if isinstance(x, str) else x for x in xs]
 
 
-def running(df: DataFrame, by: list[str], order: list[str], value: Column | None, how: str,
-            block: Column, out: str, include_current: bool = True) -> DataFrame:
-    """Add ``out``: the running aggregate of ``value`` per ``by`` in ``order``.
+def running(df: DataFrame, by: list[str], order: list[str], value: Column | dict | None, how: str,
+            block: Column, out: str | None = None, include_current: bool = True) -> DataFrame:
+    """Add the running aggregate of ``value`` per ``by`` in ``order``.
 
     ``how`` is ``max`` (largest value so far), ``last`` (latest non-null value
-    so far) or ``count`` (1-based position of the row).  ``include_current``
-    false gives the value over strictly earlier rows.  ``block`` must never
-    decrease along ``order`` within a key (for instance a truncation of the
-    first order column).
+    so far) or ``count`` (1-based position of the row).  ``value`` is one
+    column (written to ``out``) or a dict of output name to column, all
+    aggregated the same way in one pass.  ``include_current`` false gives the
+    value over strictly earlier rows.  ``block`` must never decrease along
+    ``order`` within a key (for instance a truncation of the first order
+    column).
     """
+    values = value if isinstance(value, dict) else {out: value}
+    names = list(values)
     part = list(by) + [_BLOCK]
     d = df.withColumn(_BLOCK, block)
-    if value is not None:
-        d = d.withColumn(_VALUE, value)
+    vcol = {n: f"{_VALUE}_{i}" for i, n in enumerate(names)}
+    icol = {n: f"{_IN}_{i}" for i, n in enumerate(names)}
+    scol = {n: f"{_SUMMARY}_{i}" for i, n in enumerate(names)}
+    ccol = {n: f"{_CARRY}_{i}" for i, n in enumerate(names)}
+    for n, v in values.items():
+        if v is not None:
+            d = d.withColumn(vcol[n], v)
     ordering = _cols(order)
     w = Window.partitionBy(*part).orderBy(*ordering)
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
-    if how == "max":
-        d = d.withColumn(_IN, F.max(_VALUE).over(frame))
-        summary = F.max(_VALUE)
-        carry = F.max(_SUMMARY)
-    elif how == "last":
-        d = d.withColumn(_IN, F.last(_VALUE, ignorenulls=True).over(frame))
-        summary = F.max_by(F.col(_VALUE), F.when(F.col(_VALUE).isNotNull(), F.struct(*ordering)))
-        carry = F.last(_SUMMARY, ignorenulls=True)
-    elif how == "count":
-        d = d.withColumn(_IN, F.row_number().over(w) - (0 if include_current else 1))
-        summary = F.count(F.lit(1))
-        carry = F.sum(_SUMMARY)
-    else:
-        raise ValueError(f"unknown running aggregate {how!r}")
-
-    blocks = d.groupBy(*part).agg(summary.alias(_SUMMARY))
     earlier = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.select(*part, carry.over(earlier).alias(_CARRY))
+    summaries, carries = [], []
+    for n in names:
+        v = vcol[n]
+        if how == "max":
+            d = d.withColumn(icol[n], F.max(v).over(frame))
+            summaries.append(F.max(v).alias(scol[n]))
+            carries.append(F.max(scol[n]).over(earlier).alias(ccol[n]))
+        elif how == "last":
+            d = d.withColumn(icol[n], F.last(v, ignorenulls=True).over(frame))
+            summaries.append(F.max_by(F.col(v), F.when(F.col(v).isNotNull(), F.struct(*ordering))).alias(scol[n]))
+            carries.append(F.last(scol[n], ignorenulls=True).over(earlier).alias(ccol[n]))
+        elif how == "count":
+            d = d.withColumn(icol[n], F.row_number().over(w) - (0 if include_current else 1))
+            summaries.append(F.count(F.lit(1)).alias(scol[n]))
+            carries.append(F.sum(scol[n]).over(earlier).alias(ccol[n]))
+        else:
+            raise ValueError(f"unknown running aggregate {how!r}")
+
+    blocks = d.groupBy(*part).agg(*summaries)
+    carried = blocks.select(*part, *carries)
     d = d.join(carried, part, "left")
-    if how == "max":
-        merged = F.greatest(F.col(_IN), F.col(_CARRY))
-    elif how == "last":
-        merged = F.coalesce(F.col(_IN), F.col(_CARRY))
-    else:
-        merged = F.col(_IN) + F.coalesce(F.col(_CARRY), F.lit(0))
-    drop = [_BLOCK, _IN, _CARRY] + ([_VALUE] if value is not None else [])
-    return d.withColumn(out, merged).drop(*drop)
+    for n in names:
+        if how == "max":
+            merged = F.greatest(F.col(icol[n]), F.col(ccol[n]))
+        elif how == "last":
+            merged = F.coalesce(F.col(icol[n]), F.col(ccol[n]))
+        else:
+            merged = F.col(icol[n]) + F.coalesce(F.col(ccol[n]), F.lit(0))
+        d = d.withColumn(n, merged)
+    drop = [_BLOCK] + list(icol.values()) + list(ccol.values()) + [vcol[n] for n in names if values[n] is not None]
+    return d.drop(*drop)
 
 
 def time_block(ts: Column, unit: str = "hour") -> Column:

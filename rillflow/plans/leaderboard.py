@@ -235,3 +235,41 @@ def board_key_count_by_shard(spark: SparkSession, tables_dir: str, shards: int =
     keys = board_rows(spark, tables_dir).where(F.col("rank") == 1)
     return (keys.withColumn("shard", key_hash_partition(F.encode("product_key", "UTF-8"), shards))
             .groupBy("shard").agg(F.count(F.lit(1)).alias("keys")))
+
+
+# ---------------------------------------------------------------- user folds
+
+def fold_scores_by_player(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold each player's accepted scores in arrival order with a caller aggregator.
+
+    The aggregator keeps the count, the total, the best score and the longest
+    run of consecutive improving scores, which depends on arrival order and so
+    cannot be a plain aggregate.  Output: one row per player.
+    """
+    from rillflow.operators.fold import fold_sorted
+    from pyspark.sql import types as T
+
+    scores = accepted_scores(read_log(spark, tables_dir, "score_log")).select(
+        "player_id", "timestamp", "partition", "offset", "score")
+    schema = T.StructType([T.StructField("player_id", T.LongType()), T.StructField("scores", T.LongType()),
+                           T.StructField("total", T.DoubleType()), T.StructField("best", T.DoubleType()),
+                           T.StructField("longest_rise", T.LongType())])
+
+    def init(_key):
+        return {"n": 0, "total": 0.0, "best": None, "last": None, "run": 0, "longest": 0}
+
+    def step(st, rec):
+        s = float(rec["score"])
+        st["n"] += 1
+        st["total"] += s
+        st["best"] = s if st["best"] is None else max(st["best"], s)
+        st["run"] = st["run"] + 1 if st["last"] is not None and s > st["last"] else 1
+        st["longest"] = max(st["longest"], st["run"])
+        st["last"] = s
+        return st, []
+
+    def finish(key, st):
+        return [(key[0], st["n"], st["total"], st["best"], st["longest"])]
+
+    return fold_sorted(scores, ["player_id"], ["timestamp", "partition", "offset"], init, step, schema,
+                       finish=finish)
