@@ -4,7 +4,7 @@ Payloads are decoded with a declared schema; nothing is inferred.  Numeric
 fields are read as text and converted with ``try_cast`` so that quoted numbers
 (``"123"``) and bare numbers both decode, and anything else becomes null
 instead of failing the job.  Whether a value is a JSON object at all is
-decided separately by :func:`is_json_object`, so a record with one odd field
+decided from the same parse (every field is first read as text), so a record with one odd field
 is not confused with one that is not JSON.
 """
 
@@ -16,14 +16,9 @@ from pyspark.sql import types as T
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
-_SPARK_TYPES = {
-    "string": T.StringType(),
-    "double": T.StringType(),
-    "bigint": T.StringType(),
-    "int": T.StringType(),
-    "boolean": T.BooleanType(),
-    "integer_text": T.StringType(),
-}
+# Name of the flag added to every decoded struct: true when the text was a JSON object.
+IS_OBJECT = "_is_object"
+_CORRUPT = "_corrupt_json"
 
 
 def is_json_object(text: Column) -> Column:
@@ -31,29 +26,36 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
-def _field_type(spec):
-    if isinstance(spec, dict):
-        return T.StructType([T.StructField(k, _field_type(v)) for k, v in spec.items()])
-    return _SPARK_TYPES[spec]
+def _wire_schema(fields: dict, corrupt: bool) -> T.StructType:
+    cols = [T.StructField(k, T.StringType()) for k in fields]
+    if corrupt:
+        cols.append(T.StructField(_CORRUPT, T.StringType()))
+    return T.StructType(cols)
 
 
 def _convert(col: Column, spec) -> Column:
     if isinstance(spec, dict):
-        return F.struct(*[_convert(col.getField(k), v).alias(k) for k, v in spec.items()])
+        inner = F.from_json(col, _wire_schema(spec, False))
+        return F.struct(*[_convert(inner.getField(k), v).alias(k) for k, v in spec.items()])
     if spec in ("double", "bigint", "int"):
         return col.try_cast(spec)
     if spec == "integer_text":
         return F.when(col.rlike(_INTEGER_TEXT), col.try_cast("bigint"))
+    if spec == "boolean":
+        return F.when(col == "true", F.lit(True)).when(col == "false", F.lit(False))
     return col
 
 
 def decode_json(text: Column, fields: dict) -> Column:
-    """Decode JSON text into a typed struct.
+    """Decode JSON text into a typed struct in one parse.
 
     ``fields`` maps wire names (matched exactly, case-sensitive) to one of
     ``string``, ``double``, ``bigint``, ``int``, ``boolean``, ``integer_text``
     (an integer given as text or number; anything else is null) or a nested
     dict for an object.  Unknown fields are ignored and missing ones are null.
+    Every field is read as text first, so only text that is not a JSON object
+    is marked corrupt; the struct's ``_is_object`` field says which.
     """
-    wire = F.from_json(text, _field_type(fields))
-    return F.struct(*[_convert(wire.getField(k), v).alias(k) for k, v in fields.items()])
+    wire = F.from_json(text, _wire_schema(fields, True), {"columnNameOfCorruptRecord": _CORRUPT})
+    flag = F.coalesce(wire.isNotNull() & wire.getField(_CORRUPT).isNull(), F.lit(False))
+    return F.struct(*[_convert(wire.getField(k), v).alias(k) for k, v in fields.items()], flag.alias(IS_OBJECT))

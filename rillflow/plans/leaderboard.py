@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.hashing import key_hash_partition
-from rillflow.functions.json import decode_json, is_json_object
+from rillflow.functions.json import IS_OBJECT, decode_json
 from rillflow.operators.changelog import asof_lookup, latest_per_key
 from rillflow.operators.joins import lookup_join
 from rillflow.operators.topk import board_changelog, board_list, top_k_distinct
@@ -48,7 +48,7 @@ def score_outcomes(log: DataFrame) -> DataFrame:
     text = value_text()
     d = decode_json(text, SCORE_FIELDS)
     outcome = (F.when(F.col("value").isNull(), F.lit("skipped"))
-               .when(~is_json_object(text), F.lit("malformed"))
+               .when(~d[IS_OBJECT], F.lit("malformed"))
                .when(d["score"].isNull(), F.lit("null_score"))
                .when(d["player_id"].isNull(), F.lit("null_player_id"))
                .otherwise(F.lit("accepted")))
@@ -74,7 +74,7 @@ def entity_versions(log: DataFrame, id_name: str, name_name: str) -> DataFrame:
     text = value_text()
     d = decode_json(text, ENTITY_FIELDS)
     return log.select("topic", "partition", "offset", "timestamp", key_text().alias("entity_key"),
-                      is_json_object(text).alias("live"),
+                      d[IS_OBJECT].alias("live"),
                       d["id"].alias(id_name), d["name"].alias(name_name))
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillflow.functions.avro import framed_avro
-from rillflow.functions.json import decode_json, is_json_object
+from rillflow.functions.json import IS_OBJECT, decode_json
 from rillflow.functions.text import tokens
 from rillflow.sources.logs import read_log, value_text
 
@@ -51,7 +51,7 @@ def post_outcomes(log: DataFrame) -> DataFrame:
     """Decoded posts with ``outcome``: accepted, retweet (dropped) or a reject reason."""
     text = value_text()
     d = decode_json(text, POST_FIELDS)
-    obj = is_json_object(text)
+    obj = d[IS_OBJECT]
     outcome = (F.when(~obj, F.lit("malformed"))
                .when(d["Retweet"].isNull(), F.lit("null_retweet"))
                .when(d["Retweet"], F.lit("retweet"))

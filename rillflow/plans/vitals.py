@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillflow.functions.json import decode_json, is_json_object
+from rillflow.functions.json import IS_OBJECT, decode_json
 from rillflow.functions.time import format_instant_millis, parse_instant, window_start, windowed_key_label
 from rillflow.operators.joins import interval_join
 from rillflow.operators.scan import offset_block, running
@@ -55,7 +55,7 @@ def vital_outcomes(log: DataFrame, fields: dict) -> DataFrame:
     d = decode_json(text, fields)
     extra = [d[f].alias(f) for f in fields if f != "timestamp"]
     raw = d["timestamp"]
-    outcome = (F.when(~is_json_object(text), F.lit("malformed"))
+    outcome = (F.when(~d[IS_OBJECT], F.lit("malformed"))
                .when(raw.isNotNull() & parse_instant(raw).isNull(), F.lit("bad_time"))
                .otherwise(F.lit("ok")))
     return log.select("topic", "partition", "offset", "timestamp", key_text().alias("patient"),
@@ -257,8 +257,9 @@ def instant_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Instant text of pulse values parsed to epoch ms and rendered back canonically."""
     log = read_log(spark, tables_dir, "pulse_log")
     text = value_text()
-    raw = decode_json(text, PULSE_FIELDS)["timestamp"]
-    d = log.where(is_json_object(text)).select("partition", "offset", raw.alias("raw")).where(F.col("raw").isNotNull())
+    decoded = decode_json(text, PULSE_FIELDS)
+    raw = decoded["timestamp"]
+    d = log.where(decoded[IS_OBJECT]).select("partition", "offset", raw.alias("raw")).where(F.col("raw").isNotNull())
     ms = F.unix_millis(parse_instant(F.col("raw")))
     return d.withColumn("epoch_ms", ms).withColumn("canonical", format_instant_millis(F.col("epoch_ms")))
 

@@ -19,7 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.functions.json import decode_json, is_json_object
+from rillflow.functions.json import IS_OBJECT, decode_json
 
 
 def file_lines(files: DataFrame, content: str = "content") -> DataFrame:
@@ -61,7 +61,7 @@ def json_line_outcomes(files: DataFrame, fields: dict = SCORE_LINE_FIELDS,
     """Non-blank lines decoded as JSON, with ``outcome`` accepted or a reject reason."""
     lines = file_lines(latest_versions(files)).where(F.trim(F.col("line")) != "")
     d = decode_json(F.col("line"), fields)
-    outcome = F.when(~is_json_object(F.col("line")), F.lit("malformed"))
+    outcome = F.when(~d[IS_OBJECT], F.lit("malformed"))
     for f in required:
         outcome = outcome.when(d[f].isNull(), F.lit(f"null_{f}"))
     outcome = outcome.otherwise(F.lit("accepted"))
