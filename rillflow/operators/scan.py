@@ -78,8 +78,10 @@ def running(df: DataFrame, by: list[str], order: list[str], value: Column | dict
             raise ValueError(f"unknown running aggregate {how!r}")
 
     blocks = d.groupBy(*part).agg(*summaries)
-    carried = blocks.select(*part, *carries)
-    d = d.join(carried, part, "left")
+    carried = blocks.select(*[F.col(c).alias(f"__rf_j{i}") for i, c in enumerate(part)], *carries)
+    # Null-safe equality, so rows with a null key carry their block prefix too.
+    on = [F.col(c).eqNullSafe(F.col(f"__rf_j{i}")) for i, c in enumerate(part)]
+    d = d.join(carried, on, "left").drop(*[f"__rf_j{i}" for i in range(len(part))])
     for n in names:
         if how == "max":
             merged = F.greatest(F.col(icol[n]), F.col(ccol[n]))

@@ -6,6 +6,7 @@ import os
 
 from rillflow.plans import sentiment as S
 from rillflow.streaming.sentiment import sentiment_table, start_sentiment_stream
+from tests.compare import rows_of_spark
 from tests.logs import write_log
 
 
@@ -64,4 +65,4 @@ def test_stream_equals_batch_as_a_multiset(spark, scratch, tables):
     cols = ["created_at", "id", "entity", "text"]
     streamed = sentiment_table(spark, state).select(*cols)
     batch = S.entity_sentiment_offline(spark, tables).select(*cols)
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert rows_of_spark(streamed) == rows_of_spark(batch)
