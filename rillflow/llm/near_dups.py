@@ -2,10 +2,13 @@
 
 Each distinct set of word shingles gets a signature whose bands name buckets.
 Instead of all pairs, a bucket proposes each member with one leader, and later
-only members whose components still differ.  A proposed pair compares its
-signatures batch by batch and is given up as soon as the posterior
-probability of reaching the threshold falls below ``MISS``.  Survivors are
-confirmed on their full shingle sets.
+every member of a bucket with its leader where their components still differ.
+What then remains apart in a bucket is compared in blocks of bounded size that
+report only links between components.
+
+A proposed pair compares its signatures batch by batch and is given up as soon
+as the posterior probability of reaching the threshold falls below ``MISS``.
+Survivors are confirmed on their full shingle sets.
 
 Defined results: a text without words has no shingles and is linked with
 nothing; equal sets are one group whatever their number; repeated rows and
@@ -30,6 +33,7 @@ from rillflow.llm.storage import stored
 
 BANDS, ROWS = 20, 5
 BATCH = 10
+BLOCK = 256
 MISS = 1e-7
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
 _FACTORS, _SHIFTS = _SEEDS[0] | np.uint32(1), _SEEDS[1]
@@ -118,6 +122,38 @@ def _confirm(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], It
     return run
 
 
+def _join_components(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links that join components within one block, found without writing out its pairs."""
+    bounds = fewest_matches(percent / 100)
+
+    def run(block: pa.Table) -> pa.Table:
+        words = split_words(block.column("text").combine_chunks())
+        sets = [np.unique(runs_of(words.hashes[a:b], size)) for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist())]
+        signatures = np.array([signature(x) for x in sets])
+        sizes = np.array([len(x) for x in sets])
+        part, root, keys = (block.column(c).to_numpy().copy() for c in ("part", "root", "set_key"))
+        across = block.column("low")[0] != block.column("high")[0]
+        linked = []
+        for i in range(len(sets)):
+            near = np.flatnonzero((root != root[i]) & (part != part[i] if across else np.arange(len(sets)) > i))
+            matches = np.zeros(len(near), np.int64)
+            for k, bound in enumerate(bounds):
+                columns = slice(k * BATCH, (k + 1) * BATCH)
+                matches = matches + (signatures[near, columns] == signatures[i, columns]).sum(axis=1)
+                near, matches = near[matches >= bound], matches[matches >= bound]
+            if not len(near):
+                continue
+            every = np.concatenate([sets[j] for j in near.tolist()])
+            at = np.minimum(np.searchsorted(sets[i], every), sizes[i] - 1)
+            shared = np.add.reduceat((sets[i][at] == every).astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+            for j in near[100 * shared >= percent * (sizes[i] + sizes[near] - shared)].tolist():
+                if root[i] != root[j]:
+                    linked.append((int(keys[i]), int(keys[j])))
+                    root[root == root[j]] = root[i]
+        return pa.table([pa.array(c, pa.int64()) for c in (zip(*linked) if linked else [[], []])], ["a", "b"])
+    return run
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept, text_hash`` for every row.
 
@@ -132,40 +168,54 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.min(F.struct("doc_id", "text_hash")).alias("source"), F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"),
         F.first("bands").alias("bands")), "shingle-sets")
     members = sets.select("set_key", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("set_key").alias("leader")).where("n > 1")
-    members = stored(members.join(shared.select("bucket", "leader"), "bucket"), "buckets")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "bucket"), "buckets")
+    # A set with many bucket mates is close to the middle of its group, so most others link with it.
+    mates = members.groupBy("set_key").agg(F.sum("n").alias("mates"))
+    members = stored(members.select("bucket", "set_key").join(mates, "set_key"), "bucket-members")
+    leaders = stored(members.groupBy("bucket").agg(F.max(F.struct("mates", "set_key")).alias("leader")), "leaders")
+
+    def texts_of(keys: DataFrame) -> DataFrame:
+        """``set_key, text``: one text for each wanted set."""
+        source = keys.join(sets.select("set_key", "source.doc_id", "source.text_hash"), "set_key")
+        found = texts.join(source, (texts.doc_id.eqNullSafe(source.doc_id)) & (texts.text_hash == source.text_hash))
+        return found.select("set_key", "text")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         signatures = sets.select("set_key", "signature")
         close = stored(pairs.join(signatures.toDF("a", "left"), "a").join(signatures.toDF("b", "right"), "b")
                        .select("a", "b", "left", "right").mapInArrow(_compare_signatures(percent / 100), "a long, b long"), "candidates")
-        wanted = close.select(F.col("a").alias("set_key")).union(close.select("b")).distinct()
-        source = wanted.join(sets.select("set_key", "source.doc_id", "source.text_hash"), "set_key")
-        found = texts.join(source, (texts.doc_id.eqNullSafe(source.doc_id)) & (texts.text_hash == source.text_hash)).select("set_key", "text")
+        found = texts_of(close.select(F.col("a").alias("set_key")).union(close.select("b")).distinct())
         return (close.join(found.toDF("a", "left"), "a").join(found.toDF("b", "right"), "b")
                 .select("a", "b", "left", "right").mapInArrow(_confirm(size, percent), "a long, b long"))
 
-    # One leader per set first; then every bucket's own leader, where components still differ; then what is left between components.
-    first = members.groupBy("set_key").agg(F.min("leader").alias("b")).where("set_key <> b").select(F.col("set_key").alias("a"), "b")
+    # The best leader of each set first; then every bucket's leader, where components still differ; then what is left between components.
+    led = members.join(leaders, "bucket").select("bucket", "set_key", F.col("leader.mates").alias("mates"), F.col("leader.set_key").alias("leader"))
+    first = led.groupBy("set_key").agg(F.max(F.struct("mates", "leader")).alias("best")).select(
+        F.col("set_key").alias("a"), F.col("best.leader").alias("b")).where("a <> b")
     links = stored(confirmed(first), "confirmed")
     roots = components(links)
-    for leaders_only in (True, False):
-        placed = members.join(roots, members.set_key == roots.node, "left").select(
-            "bucket", "set_key", F.coalesce("root", "set_key").alias("root"))
-        open_buckets = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                                    F.min(F.col("set_key").bitwiseXOR(F.col("bucket"))).alias("lead")).where("low <> high")
-        placed = placed.join(open_buckets.select("bucket", F.col("lead").bitwiseXOR(F.col("bucket")).alias("leader")), "bucket")
-        if leaders_only:
-            leads = placed.where("set_key = leader").select("bucket", F.col("set_key").alias("b"), F.col("root").alias("other"))
-        else:
-            leads = placed.select("bucket", F.col("set_key").alias("b"), F.col("root").alias("other"))
-        pairs = placed.join(leads, "bucket").where("root <> other").select(
-            F.greatest("set_key", "b").alias("a"), F.least("set_key", "b").alias("b")).distinct()
-        pairs = stored(pairs, "proposed")
-        if pairs.isEmpty():
-            break
-        links = stored(links.unionByName(confirmed(pairs)), "confirmed")
-        roots = components(links)
+
+    def still_apart() -> DataFrame:
+        placed = led.join(roots, led.set_key == roots.node, "left").select("bucket", "leader", "set_key", F.coalesce("root", "set_key").alias("root"))
+        apart = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket")
+        return placed.join(apart, "bucket")
+
+    placed = still_apart()
+    heads = placed.where("set_key = leader").select("bucket", F.col("root").alias("head_root"))
+    pairs = placed.join(heads, "bucket").where("root <> head_root").select(F.col("set_key").alias("a"), F.col("leader").alias("b")).distinct()
+    links = stored(links.unionByName(confirmed(pairs)), "confirmed")
+    roots = components(links)
+
+    groups = stored(still_apart().select("leader", "set_key", "root").distinct(), "apart")
+    parts = groups.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    dealt = groups.join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int"))
+    found = dealt.join(texts_of(groups.select("set_key").distinct()), "set_key").select(
+        "leader", "set_key", "root", "part", "text", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    blocks = found.select("leader", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "set_key", "root", "text")
+    last = blocks.groupBy("leader", "low", "high").applyInArrow(_join_components(size, percent), "a long, b long")
+    links = stored(links.unionByName(last), "confirmed")
+    roots = components(links)
     placed = stored(sets.join(roots, sets.set_key == roots.node, "left").select(
         "set_key", "first_id", F.coalesce("root", "set_key").alias("root")), "placed")
     heads = placed.groupBy("root").agg(F.min("first_id").alias("head"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,11 +27,12 @@ from pyspark.sql import functions as F
 from rillflow.llm.storage import stored
 
 END_ID = 0
-# A byte-level vocabulary never joins a letter to white space after it, so a
-# text may be cut before any run of white space and encoded piece by piece.
+# A byte-level vocabulary never joins a letter to white space or to a full stop
+# after it, so a text may be cut there and encoded piece by piece.
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECES = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_REMEMBERED = 200_000
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_PIECES = re.compile(f"[{_WHITE}]*(?:[{_LETTERS}]+(?=[.,;:!?{_WHITE}]|$)|[^{_WHITE}]+)|[{_WHITE}]+")
+_REMEMBERED = 500_000
 _encoders: dict[str, "PieceEncoder"] = {}
 
 
@@ -51,8 +53,8 @@ class PieceEncoder:
             self.known.clear()
         new = list(set().union(*cut).difference(self.known))
         for piece, made in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[piece] = np.array(made.ids, "<u4").tobytes()
-        end = np.array([END_ID], "<u4").tobytes()
+            self.known[piece] = struct.pack(f"<{len(made.ids)}I", *made.ids)
+        end = struct.pack("<I", END_ID)
         return [b"".join(map(self.known.__getitem__, pieces)) + end for pieces in cut]
 
 

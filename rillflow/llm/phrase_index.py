@@ -1,7 +1,7 @@
 """Benchmark decontamination through a positional inverted index.
 
 A benchmark item is contaminated where ten neighbouring words of it, or all of
-a shorter item, stand in a document.  For each such window the three terms
+a shorter item, stand in a document.  For each such window the two terms
 that are rarest in the corpus are looked up: their stored positions, shifted
 by the term's place in the item, meet at one alignment of item and document
 only if the window can be there.  What meets is confirmed word by word.
@@ -30,7 +30,7 @@ from rillflow.llm.arrays import ALPHANUMERIC, slices, split_words
 from rillflow.llm.storage import stored
 
 WINDOW = 10
-RARE = 3
+RARE = 2
 BLOCK_BYTES = 8 << 20
 
 Items = list[np.ndarray]
@@ -112,7 +112,7 @@ class PhraseIndex:
 
     def __init__(self, texts: DataFrame, items: pd.DataFrame) -> None:
         self.texts, self.spark = texts, texts.sparkSession
-        words = split_words(pa.array(items["text"], pa.string()), ALPHANUMERIC)
+        words = split_words(pa.array(items["text"].tolist(), pa.string()), ALPHANUMERIC)
         self.ids = items["item_id"].tolist()
         self.items: Items = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
         terms = np.unique(words.hashes)
