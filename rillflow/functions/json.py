@@ -18,7 +18,7 @@ _INTEGER_TEXT = r"^-?[0-9]+$"
 
 # Name of the flag added to every decoded struct: true when the text was a JSON object.
 IS_OBJECT = "_is_object"
-_CORRUPT = "_corrupt_json"
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def is_json_object(text: Column) -> Column:
@@ -26,16 +26,13 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
-def _wire_schema(fields: dict, corrupt: bool) -> T.StructType:
-    cols = [T.StructField(k, T.StringType()) for k in fields]
-    if corrupt:
-        cols.append(T.StructField(_CORRUPT, T.StringType()))
-    return T.StructType(cols)
+def _wire_schema(fields: dict) -> T.StructType:
+    return T.StructType([T.StructField(k, T.StringType()) for k in fields])
 
 
 def _convert(col: Column, spec) -> Column:
     if isinstance(spec, dict):
-        inner = F.from_json(col, _wire_schema(spec, False))
+        inner = F.from_json(col, _wire_schema(spec), _STRICT)
         return F.struct(*[_convert(inner.getField(k), v).alias(k) for k, v in spec.items()])
     if spec in ("double", "bigint", "int"):
         return col.try_cast(spec)
@@ -53,9 +50,12 @@ def decode_json(text: Column, fields: dict) -> Column:
     ``string``, ``double``, ``bigint``, ``int``, ``boolean``, ``integer_text``
     (an integer given as text or number; anything else is null) or a nested
     dict for an object.  Unknown fields are ignored and missing ones are null.
-    Every field is read as text first, so only text that is not a JSON object
-    is marked corrupt; the struct's ``_is_object`` field says which.
+    Every field is read as text first, so only text that is not one JSON
+    object, and nothing else, counts as malformed; the struct's ``_is_object``
+    field says which.
     """
-    wire = F.from_json(text, _wire_schema(fields, True), {"columnNameOfCorruptRecord": _CORRUPT})
-    flag = F.coalesce(wire.isNotNull() & wire.getField(_CORRUPT).isNull(), F.lit(False))
+    # Inside brackets, text after the object breaks the parse instead of being ignored.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_wire_schema(fields)), _STRICT)
+    wire = F.get(parsed, F.lit(0))
+    flag = F.coalesce((F.size(parsed) == 1) & wire.isNotNull(), F.lit(False))
     return F.struct(*[_convert(wire.getField(k), v).alias(k) for k, v in fields.items()], flag.alias(IS_OBJECT))

@@ -28,12 +28,17 @@ def format_instant_millis(ms: Column) -> Column:
     """Epoch milliseconds to instant text.
 
     UTC ``YYYY-MM-DDTHH:MM:SS``, then ``.mmm`` only when the milliseconds are
-    not zero, then ``Z``.
+    not zero, then ``Z``, whatever the session time zone.
     """
-    ts = F.timestamp_millis(ms)
+    day_ms = F.pmod(ms, F.lit(86_400_000))
     frac = F.pmod(ms, F.lit(1000))
+
+    def clock(unit_ms: int, most: int) -> Column:
+        return F.lpad(F.pmod(F.floor(day_ms / unit_ms), F.lit(most)).cast("string"), 2, "0")
+
     return F.concat(
-        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"),
+        F.date_from_unix_date(((ms - day_ms) / 86_400_000).cast("int")).cast("string"), F.lit("T"),
+        clock(3_600_000, 24), F.lit(":"), clock(60_000, 60), F.lit(":"), clock(1000, 60),
         F.when(frac != 0, F.concat(F.lit("."), F.lpad(frac.cast("string"), 3, "0"))).otherwise(F.lit("")),
         F.lit("Z"),
     )

@@ -8,19 +8,17 @@ record per key.  Two readings are offered:
   partial on the map side, so a key with many updates costs one row per map
   task;
 * :func:`asof_lookup` - for each event, the changelog row current at the
-  event's time.  A changelog of checked, bounded size becomes a broadcast
-  table of validity intervals; a larger one is merged with the events and
-  the latest update is carried forward with the blocked running scan of
+  event's time.  Updates are merged with the events and the latest one is
+  carried forward with the blocked running scan of
   :mod:`rillflow.operators.scan`, so a hot key is split by time blocks
   instead of landing in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.operators.joins import DEFAULT_BROADCAST_ROWS
 from rillflow.operators.scan import running, time_block
 
 
@@ -39,7 +37,7 @@ def latest_per_key(df: DataFrame, key: str | Column, order: list[str], fields: l
 
 def asof_lookup(events: DataFrame, updates: DataFrame, key: str, time: str,
                 event_order: list[str], update_order: list[str], fields: list[str],
-                block_unit: str = "hour", broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                block_unit: str = "hour") -> DataFrame:
     """Attach to each event the latest update of its key at or before its time.
 
     ``events`` and ``updates`` both carry ``key`` and ``time``.  Updates with
@@ -50,14 +48,9 @@ def asof_lookup(events: DataFrame, updates: DataFrame, key: str, time: str,
     caller sees it (for example as a null value inside the struct) and drops
     the event.
 
-    When the changelog has at most ``broadcast_rows`` rows (checked by
-    reading at most one row more), each update gets the interval in which it
-    is current and the events meet a broadcast copy of those intervals, one
-    hash lookup per event.  Beyond the bound both sides are merged and the
-    latest update is carried forward by the blocked running scan.
+    Both sides are merged and the latest update is carried forward by the
+    blocked running scan.
     """
-    if broadcast_rows is not None and updates.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        return _asof_by_intervals(events, updates, key, time, update_order, fields)
     tag = "__rf_is_event"
     ev_cols = events.columns
     e = events.select(
@@ -89,18 +82,6 @@ def asof_lookup(events: DataFrame, updates: DataFrame, key: str, time: str,
             .drop(tag, "__rf_update", *[f"__rf_o{i}" for i in range(n)]))
 
 
-def _asof_by_intervals(events: DataFrame, updates: DataFrame, key: str, time: str,
-                       update_order: list[str], fields: list[str]) -> DataFrame:
-    """As-of lookup through a broadcast table of validity intervals (bounded changelog)."""
-    w = Window.partitionBy(key).orderBy(time, *update_order)
-    intervals = updates.select(
-        F.col(key).alias("__rf_k"), F.col(time).alias("__rf_from"), F.lead(time).over(w).alias("__rf_to"),
-        F.struct(*[F.col(f) for f in fields]).alias("asof"))
-    cond = ((F.col(key) == F.col("__rf_k")) & (F.col("__rf_from") <= F.col(time))
-            & (F.col("__rf_to").isNull() | (F.col(time) < F.col("__rf_to"))))
-    return events.join(F.broadcast(intervals), cond, "left").drop("__rf_k", "__rf_from", "__rf_to")
-
-
 def _struct_type(df: DataFrame, fields: list[str]):
     from pyspark.sql import types as T
     return T.StructType([T.StructField(f, df.schema[f].dataType) for f in fields])

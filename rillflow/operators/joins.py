@@ -1,30 +1,17 @@
-"""Joins: size-checked broadcast lookups and banded interval joins."""
+"""Joins: lookups in snapshots and banded interval joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table copied whole to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
+def lookup_join(events: DataFrame, table: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join events to a lookup snapshot.
 
-def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the table
-    is joined as it is, by a shuffle join that adaptive execution may still
-    turn into a broadcast once it has measured the data.
+    Spark chooses the broadcast itself, from the bytes it has measured.
     """
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
-
-
-def lookup_join(events: DataFrame, table: DataFrame, on, how: str = "inner",
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join events to a replicated lookup table (a snapshot every worker holds)."""
-    return events.join(broadcast_if_small(table, max_rows), on, how)
+    return events.join(table, on, how)
 
 
 def interval_join(left: DataFrame, right: DataFrame, key: str, left_ms: Column, right_ms: Column,

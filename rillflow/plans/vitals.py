@@ -98,16 +98,19 @@ def timed_pulses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pulse_windows(pulses: DataFrame) -> DataFrame:
     """Counts of counted pulses per patient and window, open windows included.
 
-    Also carries ``closes_at`` (window end plus grace) and ``partition_time``
-    (the highest event time of the window's partition) to decide closing.
+    ``closed`` says whether the highest event time of the partition has
+    passed the window's end and grace.
     """
     part_time = (pulses.groupBy("topic", "partition")
                  .agg(F.max("stream_time").alias("partition_time")))
     counted = pulses.where(~F.col("late"))
     windows = (counted.groupBy("patient", "window_start", "window_end", "topic", "partition")
                .agg(F.count(F.lit(1)).alias("pulse_count"), F.max("event_time").alias("last_pulse_at")))
-    return windows.join(part_time, ["topic", "partition"], "left").withColumn(
-        "closed", F.unix_millis("window_end") + F.lit(GRACE_MS) <= F.unix_millis("partition_time"))
+    closed = F.unix_millis("window_end") + F.lit(GRACE_MS) <= F.unix_millis("partition_time")
+    # A patient's pulses may lie in several partitions: one window, closed when it is closed in all of them.
+    return (windows.join(part_time, ["topic", "partition"], "left").groupBy("patient", "window_start", "window_end")
+            .agg(F.sum("pulse_count").alias("pulse_count"), F.max("last_pulse_at").alias("last_pulse_at"),
+                 F.bool_and(closed).alias("closed")))
 
 
 def window_store(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,14 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.sources.logs import next_offsets, scan_from_offsets
+from rillflow.sources.logs import next_offsets, read_if_written, scan_from_offsets
 
 
 def committed_positions(spark: SparkSession, state_dir: str, before_run: int) -> DataFrame | None:
     """Next offsets committed by runs before ``before_run``: topic, partition, start_offset."""
-    try:
-        pos = spark.read.parquet(os.path.join(state_dir, "commits"))
-    except Exception:
+    pos = read_if_written(spark, os.path.join(state_dir, "commits"))
+    if pos is None:
         return None
     return (pos.where(F.col("run") < F.lit(before_run)).groupBy("topic", "partition")
             .agg(F.max("next_offset").alias("start_offset")))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.json import IS_OBJECT, decode_json
+from rillflow.sources.logs import read_if_written
 
 
 def file_lines(files: DataFrame, content: str = "content") -> DataFrame:
@@ -29,7 +30,7 @@ def file_lines(files: DataFrame, content: str = "content") -> DataFrame:
     others = [c for c in files.columns if c != content]
     exploded = files.select(*others, F.posexplode(complete).alias("__pos", "__line"))
     return exploded.select(*others, (F.col("__pos") + 1).cast("bigint").alias("position"),
-                           F.regexp_replace(F.col("__line"), "\r$", "").alias("line"))
+                           F.regexp_replace(F.col("__line"), r"\r\z", "").alias("line"))
 
 
 def latest_versions(files: DataFrame) -> DataFrame:
@@ -99,9 +100,8 @@ def ingest_new_lines(spark: SparkSession, files: DataFrame, state_dir: str, run_
 
 def _stored_positions(spark: SparkSession, pos_dir: str, run_id: int) -> DataFrame | None:
     """Positions committed by earlier runs (a retried run ignores its own)."""
-    try:
-        pos = spark.read.parquet(pos_dir)
-    except Exception:
+    pos = read_if_written(spark, pos_dir)
+    if pos is None:
         return None
     return (pos.where(F.col("run") < F.lit(run_id)).groupBy("file_name")
             .agg(F.max("stored_position").alias("stored_position")))

@@ -12,6 +12,7 @@ of times leaves each map task as a single row.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,16 @@ def read_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return distinct_records(read_table(spark, tables_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None before the first run; any other failure to read it is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """Keep one row per (topic, partition, offset); full copies collapse."""
     return df.dropDuplicates(COORDINATES)

@@ -22,23 +22,31 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rillflow.plans.twins import decode_states
 from rillflow.session import work_dir
-from rillflow.streaming.common import read_batches, read_log_stream, run_available, write_batch
+from rillflow.sources.logs import COORDINATES, read_if_written
+from rillflow.streaming.common import read_log_stream, run_available, write_batch
 
 
 def process_with_state(stream: DataFrame, key: str, order: list[str], init: Callable[[Any], Any],
                        step: Callable[[Any, dict], tuple[Any, list[tuple]]], schema: str | T.StructType) -> DataFrame:
-    """Fold each key's records into JSON-serializable state, emitting rows per record."""
+    """Fold each key's records into JSON-serializable state, emitting rows per record.
+
+    The state also holds the highest offset seen in each log partition, so a
+    copied record is applied once, in whichever batch its copy arrives.
+    """
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     names = out_schema.names
 
     def run(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        st = json.loads(state.get[0]) if state.exists else init(k[0])
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order)
+        st, seen = json.loads(state.get[0]) if state.exists else (init(k[0]), {})
+        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates(COORDINATES).sort_values(order)
+        log = pdf["topic"] + "/" + pdf["partition"].astype(str)
+        pdf = pdf[pdf["offset"] > log.map(lambda x: seen.get(x, -1))]
+        seen |= {x: int(n) for x, n in pdf["offset"].groupby(log).max().items()}
         rows: list[tuple] = []
         for rec in pdf.to_dict("records"):
             st, emitted = step(st, rec)
             rows.extend(emitted)
-        state.update((json.dumps(st),))
+        state.update((json.dumps((st, seen)),))
         yield pd.DataFrame(rows, columns=names)
 
     return stream.groupBy(key).applyInPandasWithState(run, out_schema, "state string", "append",
@@ -73,7 +81,5 @@ def turbine_wind_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = os.path.join(state, "records")
     run_available(out.writeStream.outputMode("append").foreachBatch(lambda df, bid: write_batch(df, target, bid)),
                   os.path.join(state, "checkpoints", "records"))
-    try:
-        return read_batches(spark, target).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], WIND_RECORD_SCHEMA)
+    found = read_if_written(spark, target)
+    return spark.createDataFrame([], WIND_RECORD_SCHEMA) if found is None else found.drop("batch_id")

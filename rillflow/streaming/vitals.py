@@ -1,7 +1,8 @@
 """Vitals alerts as one continuous query with watermarks.
 
 Pulses are counted in 60 s event-time windows under a 5 s watermark and
-emitted once, when the watermark closes the window (append mode).  High
+emitted once, when the watermark closes the window (append mode); a copied record
+counts once.  High
 counts are joined, as a stream, to fever readings of the same patient under
 a 10 s watermark.  The join keeps state only for the time band: a fever must
 lie within 60 s of the window's last pulse, and the window's event time
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from rillflow.plans.vitals import FEVER_ABOVE, GRACE_MS, HIGH_PULSE_COUNT, JOIN_BAND_MS, PULSE_FIELDS, TEMP_FIELDS, \
     WINDOW_MS, vital_outcomes
 from rillflow.session import work_dir
-from rillflow.streaming.common import read_batches, read_log_stream, run_available, write_batch
+from rillflow.sources.logs import read_if_written
+from rillflow.streaming.common import read_log_stream, run_available, write_batch
 
 
 def _timed(stream: DataFrame, fields: dict) -> DataFrame:
@@ -36,7 +38,7 @@ def alert_stream(spark: SparkSession, tables_dir: str, join_grace: str = "10 sec
     pulses = _timed(read_log_stream(spark, tables_dir, "pulse_log", max_files_per_trigger), PULSE_FIELDS)
     counts = (pulses.withWatermark("event_time", f"{GRACE_MS // 1000} seconds")
               .groupBy("patient", F.window("event_time", f"{WINDOW_MS // 1000} seconds"))
-              .agg(F.count(F.lit(1)).alias("pulse_count"), F.max("event_time").alias("last_pulse_at")))
+              .agg(F.size(F.collect_set(F.struct("topic", "partition", "offset"))).alias("pulse_count"), F.max("event_time").alias("last_pulse_at")))
     high = (counts.where(F.col("pulse_count") >= HIGH_PULSE_COUNT)
             .select(F.col("patient").alias("w_patient"), F.col("window.start").alias("window_start"),
                     F.window_time("window").alias("window_time"), "pulse_count", "last_pulse_at"))
@@ -69,9 +71,9 @@ def vitals_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vitals alerts from the continuous query, final windows only."""
     state = work_dir(spark, "vitals-alerts-stream")
     start_alert_stream(spark, tables_dir, state)
-    try:
-        return read_batches(spark, os.path.join(state, "alerts")).drop("batch_id")
-    except Exception:
+    found = read_if_written(spark, os.path.join(state, "alerts"))
+    if found is None:
         return spark.createDataFrame([], "patient string, window_start timestamp, heart_rate int, "
                                          "temp_partition int, temp_offset bigint, temp_timestamp string, "
                                          "temperature double, unit string")
+    return found.drop("batch_id").dropDuplicates(["patient", "window_start", "temp_partition", "temp_offset"])
