@@ -14,19 +14,14 @@ scores, each with its earliest row, which needs no sequential fold at all:
 * :func:`board_changelog` emits the whole board after every record, as a
   stream processor with caching off does.  It splits each key's history into
   time blocks, summarizes every block to its own top k, carries the board of
-  all earlier blocks into each block, and folds only inside a block.
+  all earlier blocks into each block, and runs only inside a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rillflow.operators.fold import fold_sorted
 from rillflow.operators.scan import time_block
 
 
@@ -61,74 +56,48 @@ def board_list(board_rows: DataFrame, keys: list[str], rank: str, entry_fields:
             .select(*keys, F.transform("__entries", lambda e: e.dropFields("__rank")).alias(out)))
 
 
-def _insert(board: list[tuple], score: float, entry: tuple, k: int) -> list[tuple]:
-    """Insert into a best-first board of (score, entry); equal scores are ignored."""
-    s = score + 0.0
-    if any(b[0] == s for b in board):
-        return board
-    if len(board) >= k and s <= board[-1][0]:
-        return board
-    board = sorted(board + [(s, entry)], key=lambda b: -b[0])
-    return board[:k]
-
+def running_boards(df: DataFrame, by: list[str], order: list[str], score: str, entry: str, k: int) -> DataFrame:
+    """Add ``board``: the entries of the k highest distinct scores so far, best first.
 
-def board_changelog(df: DataFrame, key: str, score: str, order: list[str], fields: list[str],
-                    emit: list[str], k: int = 3, block_unit: str = "hour") -> DataFrame:
+    The first place is a running maximum.  Whatever it turns down at a record
+    (the score itself or the former holder of the place) competes for the next
+    place, so k window functions over one sorted partition give the board.
+    """
+    w = Window.partitionBy(*by).orderBy(*order)
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    # Of equal scores the older one is the greater, so it keeps its place.
+    d = df.withColumn("__rf_new", F.struct(normalized_score(F.col(score)).alias("score"), (-F.row_number().over(w)).alias("age"),
+                                           F.col(entry).alias("entry")))
+    places = [f"__rf_place_{i}" for i in range(k)]
+    new, held = F.col("__rf_new"), F.col("__rf_held")
+    for place in places:
+        d = (d.withColumn("__rf_held", F.max("__rf_new").over(earlier))
+             .withColumn(place, F.greatest(new, held))
+             .withColumn("__rf_new", F.when(new["score"] != held["score"], F.least(new, held))))
+    board = F.filter(F.array(*[F.col(p)["entry"] for p in places]), lambda e: e.isNotNull())
+    return d.withColumn("board", board).drop("__rf_new", "__rf_held", *places)
+
+
+def board_changelog(df: DataFrame, key: str, score: str, order: list[str], fields: list[str], emit: list[str],
+                    k: int = 3, block_unit: str = "hour") -> DataFrame:
     """The whole board of ``key`` after every record, in ``order``.
 
-    ``order`` starts with a timestamp that defines the time blocks.  ``emit``
-    names the record columns that identify each emission (for example
-    partition and offset).  Output: ``emit``, ``key``, ``rank`` and the
-    entry's ``fields``; one row per record and board entry.
+    ``order`` starts with a timestamp that defines the time blocks.  Output:
+    one row per record with ``key``, ``order``, ``emit`` and ``board``, an
+    array of entries with ``fields``, best first.
     """
-    blk, kind = "__rf_block", "__rf_kind"
+    blk, rank = "__rf_block", "__rf_rank"
+    entry = F.struct(*[F.col(f) for f in fields]).alias("entry")
     d = df.withColumn(blk, time_block(F.col(order[0]), block_unit))
-    entry_cols = list(dict.fromkeys(fields + [score]))
-    summaries = top_k_distinct(d, [key, blk], score, order, entry_cols, k=k, rank_name="__rf_rank")
-
-    key_type = df.schema[key].dataType
-    entry_fields = [T.StructField(c, df.schema[c].dataType) for c in entry_cols]
-    carry_schema = T.StructType([T.StructField(key, key_type), T.StructField(blk, T.TimestampType())]
-                                + entry_fields)
-    si = entry_cols.index(score)
-
-    # Board of all earlier blocks, for every block of a key: a fold over the
-    # block summaries (at most k rows per block), not over the records.
-    def carry_init(_k):
-        return {"block": None, "board": [], "pending": []}
-
-    def carry_step(st, rec):
-        rows = []
-        if rec[blk] != st["block"]:
-            for e in st["pending"]:
-                st["board"] = _insert(st["board"], e[si], e, k)
-            st["pending"] = []
-            st["block"] = rec[blk]
-            rows = [(rec[key], rec[blk]) + e for _, e in st["board"]]
-        st["pending"].append(tuple(rec[c] for c in entry_cols))
-        return st, rows
-
-    carried = fold_sorted(summaries.select(key, blk, "__rf_rank", *entry_cols), [key], [blk, "__rf_rank"],
-                          carry_init, carry_step, carry_schema)
-
-    emit_other = [c for c in emit if c != key]
-    out_schema = T.StructType([T.StructField(c, df.schema[c].dataType) for c in emit_other]
-                              + [T.StructField(key, key_type), T.StructField("rank", T.IntegerType())]
-                              + [T.StructField(f, df.schema[f].dataType) for f in fields])
-    row_cols = list(dict.fromkeys([key, blk] + order + emit_other + entry_cols))
-    records = d.select(*row_cols).withColumn(kind, F.lit(1))
-    starts = carried.select(
-        *[F.col(c) if c in carry_schema.names else F.lit(None).cast(d.schema[c].dataType).alias(c)
-          for c in row_cols]).withColumn(kind, F.lit(0))
-
-    def step(board, rec):
-        entry = tuple(rec[c] for c in entry_cols)
-        board = _insert(board, entry[si], entry, k)
-        if rec[kind] == 0:
-            return board, []
-        head = tuple(rec[c] for c in emit_other) + (rec[key],)
-        vals = [dict(zip(entry_cols, e)) for _, e in board]
-        return board, [head + (rank,) + tuple(v[f] for f in fields) for rank, v in enumerate(vals, start=1)]
-
-    return fold_sorted(records.unionByName(starts), [key, blk], [kind] + order,
-                       lambda _k: [], step, out_schema)
+    tops = top_k_distinct(d, [key, blk], score, order, list(dict.fromkeys([*fields, score])), k=k, rank_name=rank)
+    after = (running_boards(tops.select(key, blk, rank, score, entry), [key], [blk, rank], score, "entry", k)
+             .groupBy(key, blk).agg(F.max_by("board", rank).alias("board")))
+    following = F.lead(blk).over(Window.partitionBy(key).orderBy(blk))
+    carried = (after.select(key, following.alias(blk), "board").where(F.col(blk).isNotNull())
+               .select(key, blk, F.explode("board").alias("entry")).withColumn(score, F.col("entry")[score]))
+    columns = list(dict.fromkeys([*order, *emit]))
+    records = d.select(key, blk, *columns, F.col(score).alias("__rf_score"), entry, F.lit(1).alias("__rf_kind"))
+    starts = carried.select(key, blk, F.col(score).alias("__rf_score"), "entry", F.lit(0).alias("__rf_kind"))
+    boards = running_boards(records.unionByName(starts, allowMissingColumns=True), [key, blk], ["__rf_kind", *order],
+                            "__rf_score", "entry", k)
+    return boards.where(F.col("__rf_kind") == 1).select(key, *[c for c in columns if c != key], "board")

@@ -19,20 +19,24 @@ keys, and key counts (exact, approximate and per shard).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.hashing import key_hash_partition
 from rillflow.functions.json import IS_OBJECT, decode_json
 from rillflow.operators.changelog import asof_lookup, latest_per_key
 from rillflow.operators.joins import lookup_join
+from rillflow.operators.scan import running, time_block
 from rillflow.operators.topk import board_changelog, board_list, top_k_distinct
-from rillflow.sources.logs import key_text, read_log, value_text
+from rillflow.plans.records import route
+from rillflow.sources.logs import distinct_records, key_text, read_table, value_text
+from rillflow.sources.outputs import as_records, output_folder, write_part
 
 SCORE_FIELDS = {"score": "double", "product_id": "bigint", "player_id": "bigint"}
 ENTITY_FIELDS = {"id": "bigint", "name": "string"}
 SEQ = ["timestamp", "partition", "offset"]
 BOARD_SIZE = 3
+HIGH_SCORES = "high-scores"
 ENTRY = ["player_id", "product_id", "player_name", "game_name", "score"]
 
 
@@ -58,12 +62,13 @@ def score_outcomes(log: DataFrame) -> DataFrame:
 
 
 def accepted_scores(log: DataFrame) -> DataFrame:
-    return score_outcomes(log).where(F.col("outcome") == "accepted").drop("outcome")
+    """Decoded scores; copies of a record are dropped after decoding, when rows are narrow."""
+    return distinct_records(score_outcomes(log).where(F.col("outcome") == "accepted").drop("outcome", "key"))
 
 
 def score_rejects_of(log: DataFrame) -> DataFrame:
-    return (score_outcomes(log).where(~F.col("outcome").isin("accepted", "skipped"))
-            .select("topic", "partition", "offset", F.col("outcome").alias("reason")))
+    return distinct_records(score_outcomes(log).where(~F.col("outcome").isin("accepted", "skipped"))
+                            .select("topic", "partition", "offset", F.col("outcome").alias("reason")))
 
 
 def entity_versions(log: DataFrame, id_name: str, name_name: str) -> DataFrame:
@@ -119,45 +124,48 @@ def enriched_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     Columns: topic, partition, offset, timestamp, product_key (the score's
     product id as text), player_id, player_name, product_id, game_name, score.
     """
-    scores = accepted_scores(read_log(spark, tables_dir, "score_log"))
-    catalogue = product_catalogue(read_log(spark, tables_dir, "product_log"))
+    # Copies of player and game records change no latest value, so they may stay.
+    scores = accepted_scores(read_table(spark, tables_dir, "score_log"))
+    catalogue = product_catalogue(read_table(spark, tables_dir, "product_log"))
     # The catalogue is joined first: it is a replicated lookup and drops
     # scores of unknown games before the larger player join.
     with_game = lookup_join(
         scores.withColumn("product_key", F.col("product_id").cast("string")).drop("product_id"),
         catalogue, "product_key")
-    return with_players_asof(with_game, read_log(spark, tables_dir, "player_log"))
+    return with_players_asof(with_game, read_table(spark, tables_dir, "player_log"))
 
 
 # ---------------------------------------------------------------- queries
 
-def decode_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed score records; null values skipped, undecodable ones set aside."""
-    return (accepted_scores(read_log(spark, tables_dir, "score_log"))
+def decode_scores(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Typed score records; null values skipped, undecodable ones written to ``rejects``."""
+    scores = accepted_scores(read_table(spark, tables_dir, "score_log"))
+    write_part(score_rejects(spark, tables_dir), output_folder(scores, "decode-scores", output), "rejects")
+    return (scores
             .select("partition", "offset", "timestamp", "player_id", "product_id", "score"))
 
 
 def score_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of score records: coordinates and the reason for rejection."""
-    return score_rejects_of(read_log(spark, tables_dir, "score_log"))
+    return score_rejects_of(read_table(spark, tables_dir, "score_log"))
 
 
 def player_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current player per key, deletes applied."""
-    players = current_entities(read_log(spark, tables_dir, "player_log"), "player_id", "player_name")
+    players = current_entities(read_table(spark, tables_dir, "player_log"), "player_id", "player_name")
     return players.select(F.col("entity_key").alias("player_key"), "player_id", "player_name",
                           F.col("timestamp").alias("updated_at"))
 
 
 def product_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final snapshot of the game catalogue, the table replicated for lookups."""
-    return product_catalogue(read_log(spark, tables_dir, "product_log"))
+    return product_catalogue(read_table(spark, tables_dir, "product_log"))
 
 
 def scores_with_players_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accepted score with the player record current at its time."""
-    scores = accepted_scores(read_log(spark, tables_dir, "score_log"))
-    joined = with_players_asof(scores, read_log(spark, tables_dir, "player_log"))
+    scores = accepted_scores(read_table(spark, tables_dir, "score_log"))
+    joined = with_players_asof(scores, read_table(spark, tables_dir, "player_log"))
     return joined.select("partition", "offset", "player_id", "player_name", "product_id", "score")
 
 
@@ -173,18 +181,81 @@ def board_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
                           k=BOARD_SIZE)
 
 
-def leaderboard_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final top-3 board per game: three highest distinct enriched scores."""
-    return board_rows(spark, tables_dir).select(
-        "product_id", F.col("rank").cast("int").alias("rank"), "player_id", "player_name", "game_name", "score")
+def leaderboard_boards(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Final top-3 board per game: three highest distinct enriched scores.
 
+    The output folder gets the board table (``boards``, keyed by
+    ``product_key`` as the lookups below expect it) and ``rejects``.
+    """
+    boards = board_rows(spark, tables_dir)
+    folder = output_folder(boards, "leaderboard-boards", output)
+    write_part(score_rejects(spark, tables_dir), folder, "rejects")
+    return _board_entries(write_part(boards, folder, "boards"), "product_id")
+
+
+def publish_boards(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the board of a game after every enriched score to the high-scores log and read it back.
 
-def leaderboard_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole board of a game after every accepted enriched score, in arrival order."""
-    changes = board_changelog(enriched_scores(spark, tables_dir), "product_key", "score", SEQ,
-                              ENTRY, emit=["partition", "offset"], k=BOARD_SIZE)
-    return changes.select("partition", "offset", "product_id", "rank", "player_id", "player_name",
-                          "game_name", "score")
+    Records are keyed by game and numbered without gaps in each log partition,
+    in the order of the scores.  ``row`` carries the score's own ``partition``
+    and ``offset`` and the board as an array.
+    """
+    scores = enriched_scores(spark, tables_dir)
+    folder = output_folder(scores, HIGH_SCORES, output)
+    write_part(score_rejects(spark, tables_dir), folder, "rejects")
+    target = route(F.col("product_key").cast("binary"))
+    scores = write_part(scores.withColumn("log_partition", target), folder, "scores")
+    numbered = running(scores, ["log_partition"], SEQ, None, "count", time_block(F.col("timestamp")), "log_offset")
+    boards = board_changelog(numbered, "product_key", "score", SEQ, ENTRY, ["log_partition", "log_offset"], BOARD_SIZE)
+    value = F.to_json(F.struct(F.col("board").alias("high_scores")))
+    records = as_records(boards, HIGH_SCORES, F.col("product_key"), value, F.col("timestamp"),
+                         ["partition", "offset", "board", "log_partition", "log_offset"])
+    placed = records.withColumn("partition", F.col("row.log_partition")).withColumn("offset", F.col("row.log_offset").cast("bigint") - 1)
+    return write_part(placed.withColumn("row", F.col("row").dropFields("log_partition", "log_offset")), folder, "log")
+
+
+def high_scores_log(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Every leaderboard update as a keyed record, read back from the high-scores log."""
+    log = publish_boards(spark, tables_dir, output)
+    return log.select("topic", "partition", "offset", "timestamp", key_text().alias("key"), value_text().alias("value"))
+
+
+def leaderboard_changelog(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The whole board of a game after every accepted enriched score, from the log that publishes it."""
+    changes = publish_boards(spark, tables_dir, output).select("row.*")
+    entries = changes.select("partition", "offset", F.posexplode("board").alias("place", "entry"))
+    return entries.select("partition", "offset", "entry.product_id", (F.col("place") + 1).alias("rank"),
+                          "entry.player_id", "entry.player_name", "entry.game_name", "entry.score")
+
+
+def leaderboard_daily_loads(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Boards as they stood after each day's load into a stored board table.
+
+    Each load reads the scores of its day and the table that the load before
+    it left (``boards``, one folder per day), so a day costs what it brings
+    and not the whole history.  ``changed`` marks boards with a new entry.
+    :func:`board_for_key` answers lookups from the stored table.
+    """
+    scores = enriched_scores(spark, tables_dir).withColumn("day", F.to_date("timestamp"))
+    folder = output_folder(scores, "leaderboard-daily-loads", output)
+    write_part(score_rejects(spark, tables_dir), folder, "rejects")
+    columns = ["product_key", *SEQ, *ENTRY, "day"]
+    scores.select(*columns).write.partitionBy("day").parquet(f"{folder}/scores")
+    stored = spark.read.schema(scores.select(*columns).schema).parquet(f"{folder}/scores")
+    days = [r.day for r in stored.select("day").distinct().orderBy("day").collect()]
+    loads = []
+    for day in days:
+        found = stored.where(F.col("day") == F.lit(day)).withColumn("entered", F.col("day"))
+        if loads:
+            found = found.unionByName(loads[-1].select(*columns, "entered"))
+        boards = top_k_distinct(found, ["product_key"], "score", SEQ, [*ENTRY, "entered"], k=BOARD_SIZE)
+        changed = F.max(F.col("entered") == F.lit(day)).over(Window.partitionBy("product_key"))
+        loads.append(write_part(boards.withColumn("day", F.lit(day)).withColumn("changed", changed), folder, f"boards/load={day}"))
+    if not loads:
+        return spark.createDataFrame([], "day date, product_id bigint, rank int, player_id bigint, player_name string, "
+                                         "game_name string, score double, changed boolean")
+    boards = spark.read.schema(loads[0].schema).parquet(f"{folder}/boards")
+    return _board_entries(boards, "day", "product_id", last=["changed"])
 
 
 def board_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,9 +263,9 @@ def board_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return board_list(board_rows(spark, tables_dir), ["product_key"], "rank", ENTRY)
 
 
-def _board_entries(rows: DataFrame) -> DataFrame:
-    return rows.select("product_key", F.col("rank").cast("int").alias("rank"), "player_id", "player_name",
-                       "game_name", "score")
+def _board_entries(rows: DataFrame, *first: str, last: list[str] | None = None) -> DataFrame:
+    return rows.select(*(first or ["product_key"]), F.col("rank").cast("int").alias("rank"), "player_id", "player_name",
+                       "game_name", "score", *(last or []))
 
 
 def board_for_key(boards: DataFrame, key: str) -> DataFrame:
@@ -249,7 +320,7 @@ def fold_scores_by_player(spark: SparkSession, tables_dir: str) -> DataFrame:
     from rillflow.operators.fold import fold_sorted
     from pyspark.sql import types as T
 
-    scores = accepted_scores(read_log(spark, tables_dir, "score_log")).select(
+    scores = accepted_scores(read_table(spark, tables_dir, "score_log")).select(
         "player_id", "timestamp", "partition", "offset", "score")
     schema = T.StructType([T.StructField("player_id", T.LongType()), T.StructField("scores", T.LongType()),
                            T.StructField("total", T.DoubleType()), T.StructField("best", T.DoubleType()),

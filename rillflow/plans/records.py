@@ -4,12 +4,13 @@ These are the small building blocks of log processing: keep values longer
 than a limit (lengths in UTF-16 code units, as Java strings count them),
 measure values, copy or replicate logs, greet each record, route keyed
 records to partitions by the producer key hash, and run caller code per
-record.  All of them are narrow (no shuffle) apart from the copy of each
-record once, which collapses full duplicates of the stored log.
+record.  All of them are narrow (no shuffle) apart from
+dropping copied records of the stored log.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterator
 
@@ -20,7 +21,8 @@ from pyspark.sql import types as T
 
 from rillflow.functions.hashing import key_hash_partition
 from rillflow.functions.text import code_points, utf16_length
-from rillflow.sources.logs import key_text, read_log, value_text
+from rillflow.sources.logs import distinct_records, key_text, read_log, read_table, value_text
+from rillflow.sources.outputs import output_folder, write_part
 
 MIN_LENGTH = 5
 PINNED_KEY = "Pangyo"
@@ -34,17 +36,26 @@ def long_values(log: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return log.where(F.col("value").isNotNull() & (utf16_length(v) > F.lit(min_length)))
 
 
-def filter_long_values(spark: SparkSession, tables_dir: str, min_length: int = MIN_LENGTH) -> DataFrame:
-    """Order records whose text value is longer than five UTF-16 code units."""
+def filter_long_values(spark: SparkSession, tables_dir: str, min_length: int = MIN_LENGTH, output: str | None = None) -> DataFrame:
+    """Order records whose text value is longer than five UTF-16 code units.
+
+    Kept records are written unchanged to ``log``; those without a value are set aside in ``rejects``.
+    """
     kept = long_values(read_log(spark, tables_dir, "order_log"), min_length)
+    folder = output_folder(kept, "long-values", output)
+    write_part(null_value_rejects(spark, tables_dir), folder, "rejects")
+    kept = write_part(kept, folder, "log")
     return kept.select("partition", "offset", key_text().alias("key"), value_text().alias("value"))
 
 
 def null_value_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records set aside by the length filter because their value is null."""
-    log = read_log(spark, tables_dir, "order_log")
-    return log.where(F.col("value").isNull()).select("topic", "partition", "offset",
-                                                     F.lit("null_value").alias("reason"))
+    return set_aside(read_table(spark, tables_dir, "order_log"), F.col("value").isNull(), "null_value")
+
+
+def set_aside(log: DataFrame, wrong: Column, reason: str) -> DataFrame:
+    """Coordinates of the records that meet ``wrong``, each once, with the reason."""
+    return distinct_records(log.where(wrong).select("topic", "partition", "offset", F.lit(reason).alias("reason")))
 
 
 def value_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,9 +71,10 @@ def copy_records(log: DataFrame, target_topic: str) -> DataFrame:
     return log.withColumn("topic", F.lit(target_topic))
 
 
-def copy_stream(spark: SparkSession, tables_dir: str, target_topic: str = "order-copy") -> DataFrame:
-    """Order records copied once each to the target log."""
-    return copy_records(read_log(spark, tables_dir, "order_log"), target_topic).select("key", "value", "timestamp")
+def copy_stream(spark: SparkSession, tables_dir: str, target_topic: str = "order-copy", output: str | None = None) -> DataFrame:
+    """Order records copied once each to the target log, as read back from it."""
+    copies = copy_records(read_log(spark, tables_dir, "order_log"), target_topic)
+    return write_part(copies, output_folder(copies, target_topic, output), "log").select("key", "value", "timestamp")
 
 
 def greeting(value: Column) -> Column:
@@ -70,10 +82,18 @@ def greeting(value: Column) -> Column:
     return F.concat(F.lit(GREETING), F.coalesce(value, F.lit("null")))
 
 
-def greet_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A greeting line for each record of a text log."""
+def log_line(record: dict) -> None:
+    """Hand a record's line to the executor's own logger."""
+    logging.getLogger("rillflow.greetings").info(record["line"])
+
+
+def greet_records(spark: SparkSession, tables_dir: str, deliver: Callable[[dict], None] = log_line) -> DataFrame:
+    """A greeting line for each record of a text log, handed to ``deliver`` one by one."""
     log = read_log(spark, tables_dir, "player_log")
-    return log.select("partition", "offset", greeting(value_text()).alias("line"))
+    lines = log.select("partition", "offset", greeting(value_text()).alias("line"))
+    lines = write_part(lines, output_folder(lines, "greetings", None), "lines")
+    deliver_each(lines, deliver)
+    return lines
 
 
 def deliver_each(df: DataFrame, action: Callable[[dict], None]) -> None:
@@ -90,11 +110,15 @@ def route(key: Column, partitions: int = ROUTED_PARTITIONS, pinned: str = PINNED
             .otherwise(key_hash_partition(key, partitions)).cast("int"))
 
 
-def route_by_key(spark: SparkSession, tables_dir: str, partitions: int = ROUTED_PARTITIONS) -> DataFrame:
-    """Keyed order records with their target partition; null keys are set aside."""
+def route_by_key(spark: SparkSession, tables_dir: str, partitions: int = ROUTED_PARTITIONS, output: str | None = None) -> DataFrame:
+    """Keyed order records written to one folder per target partition; null keys are set aside in ``rejects``."""
     log = read_log(spark, tables_dir, "order_log").where(F.col("key").isNotNull())
-    return log.select("partition", "offset", key_text().alias("key"),
-                      route(F.col("key"), partitions).alias("target_partition"))
+    routed = log.withColumn("target_partition", route(F.col("key"), partitions))
+    folder = output_folder(log, "routed", output)
+    write_part(set_aside(read_table(spark, tables_dir, "order_log"), F.col("key").isNull(), "null_key"), folder, "rejects")
+    write_routed(routed, f"{folder}/log")
+    written = spark.read.schema(routed.schema).parquet(f"{folder}/log")
+    return written.select("partition", "offset", key_text().alias("key"), "target_partition")
 
 
 def route_with_explicit(records: DataFrame, explicit: str = "explicit_partition",
@@ -106,7 +130,7 @@ def route_with_explicit(records: DataFrame, explicit: str = "explicit_partition"
 
 def write_routed(records: DataFrame, path: str) -> None:
     """Write records grouped into one folder per target partition."""
-    records.write.mode("append").partitionBy("target_partition").parquet(path)
+    records.write.partitionBy("target_partition").parquet(path)
 
 
 def replicate(log: DataFrame, alias: str, topic_pattern: str) -> DataFrame:
@@ -117,10 +141,12 @@ def replicate(log: DataFrame, alias: str, topic_pattern: str) -> DataFrame:
                     "value"))
 
 
-def replicate_topics(spark: SparkSession, tables_dir: str, alias: str = "A", topic_pattern: str = "order") -> DataFrame:
-    """One-way replication of allowlisted topics to a target, renamed with the source alias."""
+def replicate_topics(spark: SparkSession, tables_dir: str, alias: str = "A", topic_pattern: str = "order",
+                     output: str | None = None) -> DataFrame:
+    """One-way replication of allowlisted topics to a target log, renamed with the source alias."""
     source = read_log(spark, tables_dir, "order_log").unionByName(read_log(spark, tables_dir, "address_log"))
-    return replicate(source, alias, topic_pattern)
+    copies = replicate(source, alias, topic_pattern)
+    return write_part(copies, output_folder(copies, "replica", output), "log")
 
 
 # ---------------------------------------------------------------- caller code per record

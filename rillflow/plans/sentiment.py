@@ -31,6 +31,7 @@ from rillflow.functions.avro import framed_avro
 from rillflow.functions.json import IS_OBJECT, decode_json
 from rillflow.functions.text import tokens
 from rillflow.sources.logs import read_log, value_text
+from rillflow.sources.outputs import output_folder, publish, write_part
 
 POST_FIELDS = {
     "CreatedAt": "bigint", "Id": "bigint", "Text": "string", "Lang": "string", "Retweet": "boolean",
@@ -108,10 +109,11 @@ def offline_sentiment(mentions: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
 # ---------------------------------------------------------------- queries
 
-def decode_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed posts, one row per value that is a JSON object."""
-    posts = post_outcomes(read_log(spark, tables_dir, "post_log")).where(F.col("is_object"))
-    return posts.select("partition", "offset", "created_at", "id", "text", "lang", "retweet", "user_id",
+def decode_posts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Typed posts, one row per value that is a JSON object; others are written to ``rejects``."""
+    posts = post_outcomes(read_log(spark, tables_dir, "post_log"))
+    write_part(post_rejects(spark, tables_dir).where("reason = 'malformed'"), output_folder(posts, "decode-posts", output), "rejects")
+    return posts.where(F.col("is_object")).select("partition", "offset", "created_at", "id", "text", "lang", "retweet", "user_id",
                         "screen_name", "followers_count", "friends_count")
 
 
@@ -148,9 +150,16 @@ def tracked_entity_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.size("entities") > 0))
 
 
-def entity_sentiment_offline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sentiment rows for tracked coins in original posts, offline backend."""
-    return offline_sentiment(entity_mentions(accepted_posts(spark, tables_dir)))
+def entity_sentiment_offline(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Sentiment rows for tracked coins in original posts, offline backend.
+
+    The rows go to the sentiment log, keyed by coin with the seven fields as
+    JSON; posts that cannot be processed are written to ``rejects``.
+    """
+    found = offline_sentiment(entity_mentions(accepted_posts(spark, tables_dir)))
+    folder = output_folder(found, "entity-sentiment", output)
+    write_part(post_rejects(spark, tables_dir), folder, "rejects")
+    return publish(found, folder, "entity-sentiment", F.col("entity"))
 
 
 def export_sentiment_avro(spark: SparkSession, tables_dir: str, schema_id: int = SENTIMENT_SCHEMA_ID) -> DataFrame:

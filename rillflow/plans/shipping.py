@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from rillflow.operators.changelog import asof_lookup, latest_per_key
 from rillflow.operators.joins import lookup_join
-from rillflow.sources.logs import key_text, read_log, value_text
+from rillflow.sources.logs import key_text, read_log, read_table, value_text
+from rillflow.sources.outputs import output_folder, publish, write_part
 
 SEPARATOR = " send to "
 
@@ -32,7 +33,8 @@ def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def address_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = read_log(spark, tables_dir, "address_log")
+    """Address changes; copied records may stay, as they change no latest address."""
+    log = read_table(spark, tables_dir, "address_log")
     return log.select(key_text().alias("customer"), "timestamp", F.col("partition").alias("a_partition"),
                       F.col("offset").alias("a_offset"), value_text().alias("address"))
 
@@ -41,13 +43,44 @@ def shipment(order, address):
     return F.concat(order, F.lit(SEPARATOR), address)
 
 
-def shipping_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_shipments(shipments: DataFrame, output: str | None = None) -> DataFrame:
+    """Write shipments to the shipments log keyed by customer."""
+    return publish(shipments, output_folder(shipments, "shipments", output), "shipments", F.col("customer"), F.col("shipment"))
+
+
+def orders_with_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All orders; ``asof`` holds the customer's latest address row when the order was placed."""
+    return asof_lookup(orders(spark, tables_dir), address_updates(spark, tables_dir), "customer", "timestamp",
+                       ["partition", "offset"], ["a_partition", "a_offset"], ["address"])
+
+
+def shipping_asof(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Each order with the customer's address current when it was placed."""
-    joined = asof_lookup(orders(spark, tables_dir), address_updates(spark, tables_dir), "customer", "timestamp",
-                         ["partition", "offset"], ["a_partition", "a_offset"], ["address"])
-    found = joined.where(F.col("asof.address").isNotNull())
-    return found.select("partition", "offset", "customer",
+    found = orders_with_address(spark, tables_dir).where(F.col("asof.address").isNotNull())
+    return publish_shipments(found.select("partition", "offset", "customer",
+                                          shipment(F.col("order"), F.col("asof.address")).alias("shipment")), output)
+
+
+def pending_shipments(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Orders placed without a current address, with the later address that released them, if any.
+
+    The first address after an order is the latest one before it when time
+    runs backwards, so the same lookup finds it.
+    """
+    waiting = orders_with_address(spark, tables_dir).where(F.col("asof.address").isNull())
+    reason = F.when(F.col("asof").isNull(), "unknown").otherwise("removed")
+    waiting = waiting.select("partition", "offset", "customer", F.col("timestamp").alias("ordered_at"), "order", reason.alias("reason"),
+                             F.timestamp_micros(-F.unix_micros("timestamp") - 1).alias("back"))
+    updates = address_updates(spark, tables_dir).where(F.col("address").isNotNull()).select(
+        "customer", F.timestamp_micros(-F.unix_micros("timestamp")).alias("back"), "address", F.col("timestamp").alias("released_at"),
+        (-F.col("a_partition")).alias("a_partition"), (-F.col("a_offset")).alias("a_offset"))
+    found = asof_lookup(waiting, updates, "customer", "back", ["partition", "offset"], ["a_partition", "a_offset"], ["address", "released_at"])
+    rows = found.select("partition", "offset", "customer", "ordered_at", "reason", "asof.released_at",
                         shipment(F.col("order"), F.col("asof.address")).alias("shipment"))
+    folder = output_folder(rows, "pending-shipments", output)
+    rows = write_part(rows, folder, "orders")
+    publish(rows.where(F.col("shipment").isNotNull()), folder, "shipments", F.col("customer"), F.col("shipment"))
+    return rows
 
 
 def address_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +90,8 @@ def address_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.where(F.col("address").isNotNull())
 
 
-def shipping_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shipping_global(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Each order with the customer's final address from a replicated snapshot."""
     joined = lookup_join(orders(spark, tables_dir), address_snapshot(spark, tables_dir), "customer")
-    return joined.select("partition", "offset", "customer",
-                         shipment(F.col("order"), F.col("address")).alias("shipment"))
+    return publish_shipments(joined.select("partition", "offset", "customer",
+                                           shipment(F.col("order"), F.col("address")).alias("shipment")), output)

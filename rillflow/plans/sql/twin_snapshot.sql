@@ -23,7 +23,7 @@ WITH r AS (
 ), rep AS (
     SELECT device_id, ts_text, wind, power FROM ev WHERE type = 'REPORTED'
     QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY rt DESC, "offset" DESC, topic DESC, sig DESC) = 1
-), devices AS (SELECT DISTINCT device_id FROM ev WHERE type IS NOT NULL)
+), devices AS (SELECT DISTINCT device_id FROM ev WHERE type IS NOT NULL AND device_id IS NOT NULL)
 SELECT devices.device_id, des.ts_text AS desired_timestamp, des.wind AS desired_wind, des.power AS desired_power,
        rep.ts_text AS reported_timestamp, rep.wind AS reported_wind, rep.power AS reported_power
 FROM devices LEFT JOIN des USING (device_id) LEFT JOIN rep USING (device_id)

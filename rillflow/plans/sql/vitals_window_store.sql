@@ -23,5 +23,5 @@ WITH r AS (
 )
 SELECT patient, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 60000) * 1000) AS window_end,
        count(*) AS pulse_count, make_timestamp(max(ems) * 1000) AS last_pulse_at
-FROM w WHERE NOT (ws + 65000 <= sms)
+FROM w WHERE patient IS NOT NULL AND NOT (ws + 65000 <= sms)
 GROUP BY patient, ws

@@ -17,7 +17,9 @@ below the stream time at its offset.  A window is closed once its end plus
 grace is at or below the highest event time of its partition.  Closed windows
 of at least 100 pulses are high; a high window and a fever (above 100.4) of
 the same patient within 60 s of the window's last counted pulse make an alert.
-The windowed counts are also kept as a store queried by key and time.
+The windowed counts are also kept as a store queried by key and time.  A pulse
+without a key belongs to no patient: it moves its partition's time but is in no
+window.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ from rillflow.functions.json import IS_OBJECT, decode_json
 from rillflow.functions.time import format_instant_millis, parse_instant, window_start, windowed_key_label
 from rillflow.operators.joins import interval_join
 from rillflow.operators.scan import offset_block, running
-from rillflow.sources.logs import key_text, read_log, value_text
+from rillflow.sources.logs import distinct_records, key_text, read_log, read_table, value_text
+from rillflow.sources.outputs import output_folder, publish, write_part
 
 WINDOW_MS = 60_000
 GRACE_MS = 5_000
@@ -69,7 +72,7 @@ def with_event_time(log: DataFrame, fields: dict, offset_block_size: int = 1 <<
     ``stream_time`` is the highest event time in the partition at offsets up
     to and including the record.
     """
-    ok = vital_outcomes(log, fields).where(F.col("outcome") == "ok").drop("outcome")
+    ok = distinct_records(vital_outcomes(log, fields).where(F.col("outcome") == "ok").drop("outcome"))
     by = ["topic", "partition"]
     blk = offset_block(F.col("offset"), offset_block_size)
     before = running(ok, by, ["offset"], F.col("payload_time"), "max", blk, "__prior_max",
@@ -82,13 +85,13 @@ def with_event_time(log: DataFrame, fields: dict, offset_block_size: int = 1 <<
 
 
 def vital_rejects_of(log: DataFrame, fields: dict) -> DataFrame:
-    return (vital_outcomes(log, fields).where(F.col("outcome") != "ok")
-            .select("topic", "partition", "offset", F.col("outcome").alias("reason")))
+    return distinct_records(vital_outcomes(log, fields).where(F.col("outcome") != "ok")
+                            .select("topic", "partition", "offset", F.col("outcome").alias("reason")))
 
 
 def timed_pulses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted pulses with window bounds and whether they arrived too late."""
-    p = with_event_time(read_log(spark, tables_dir, "pulse_log"), PULSE_FIELDS)
+    p = with_event_time(read_table(spark, tables_dir, "pulse_log"), PULSE_FIELDS)
     ws = window_start(F.col("event_time"), WINDOW_MS)
     return (p.withColumn("window_start", ws)
             .withColumn("window_end", F.timestamp_millis(F.unix_millis(ws) + F.lit(WINDOW_MS)))
@@ -103,7 +106,7 @@ def pulse_windows(pulses: DataFrame) -> DataFrame:
     """
     part_time = (pulses.groupBy("topic", "partition")
                  .agg(F.max("stream_time").alias("partition_time")))
-    counted = pulses.where(~F.col("late"))
+    counted = pulses.where(~F.col("late") & F.col("patient").isNotNull())
     windows = (counted.groupBy("patient", "window_start", "window_end", "topic", "partition")
                .agg(F.count(F.lit(1)).alias("pulse_count"), F.max("event_time").alias("last_pulse_at")))
     closed = F.unix_millis("window_end") + F.lit(GRACE_MS) <= F.unix_millis("partition_time")
@@ -122,7 +125,7 @@ def high_windows(windows: DataFrame) -> DataFrame:
 
 
 def fevers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = with_event_time(read_log(spark, tables_dir, "body_temp_log"), TEMP_FIELDS)
+    t = with_event_time(read_table(spark, tables_dir, "body_temp_log"), TEMP_FIELDS)
     return t.where(F.col("temperature").isNotNull() & (F.col("temperature") > F.lit(FEVER_ABOVE)))
 
 
@@ -144,9 +147,11 @@ def alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- queries
 
-def vital_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Event time of every accepted pulse and temperature record."""
-    parts = [with_event_time(read_log(spark, tables_dir, t), f)
+def vital_event_times(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Event time of every accepted pulse and temperature record; others are written to ``rejects``."""
+    rejects = vital_rejects(spark, tables_dir)
+    write_part(rejects, output_folder(rejects, "vital-event-times", output), "rejects")
+    parts = [with_event_time(read_table(spark, tables_dir, t), f)
              for t, f in (("pulse_log", PULSE_FIELDS), ("body_temp_log", TEMP_FIELDS))]
     cols = ["topic", "partition", "offset", "patient", "event_time", "from_payload"]
     return parts[0].select(*cols).unionByName(parts[1].select(*cols))
@@ -154,8 +159,8 @@ def vital_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vital_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of vitals records: malformed JSON or an unparsable timestamp."""
-    return (vital_rejects_of(read_log(spark, tables_dir, "pulse_log"), PULSE_FIELDS)
-            .unionByName(vital_rejects_of(read_log(spark, tables_dir, "body_temp_log"), TEMP_FIELDS)))
+    return (vital_rejects_of(read_table(spark, tables_dir, "pulse_log"), PULSE_FIELDS)
+            .unionByName(vital_rejects_of(read_table(spark, tables_dir, "body_temp_log"), TEMP_FIELDS)))
 
 
 def fever_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,10 +168,13 @@ def fever_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fevers(spark, tables_dir).select("partition", "offset", "patient", "event_time", "temperature", "unit")
 
 
-def vitals_window_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-patient minute pulse counts, open windows included."""
-    return window_store(spark, tables_dir).select(
-        "patient", "window_start", "window_end", "pulse_count", "last_pulse_at")
+def vitals_window_store(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Per-patient minute pulse counts, open windows included, written as the table ``windows``.
+
+    The table has one row per (patient, window_start).
+    """
+    windows = window_store(spark, tables_dir).select("patient", "window_start", "window_end", "pulse_count", "last_pulse_at")
+    return write_part(windows, output_folder(windows, "vitals-windows", output), "windows")
 
 
 def final_pulse_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,9 +189,22 @@ def late_pulses(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition", "offset", "patient", "event_time", "window_start", "stream_time")
 
 
-def vitals_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_alerts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Alerts with their JSON text, written to the alerts log keyed by patient.
+
+    Null fields are left out of the text.  Records of either log that cannot
+    be read are written to ``rejects``.
+    """
+    temperature = F.struct(F.col("temp_timestamp").alias("timestamp"), "temperature", "unit").alias("body_temp")
+    found = alerts(spark, tables_dir).drop("fever_time").withColumn("json", F.to_json(F.struct("heart_rate", temperature)))
+    folder = output_folder(found, "vitals-alerts", output)
+    write_part(vital_rejects(spark, tables_dir), folder, "rejects")
+    return publish(found, folder, "alerts", F.col("patient"), F.col("json"))
+
+
+def vitals_alerts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Alerts: a high closed window and a fever within 60 s of its last pulse."""
-    return alerts(spark, tables_dir).drop("fever_time")
+    return publish_alerts(spark, tables_dir, output).drop("json")
 
 
 def latest_alert_per_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,17 +215,14 @@ def latest_alert_per_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
     return a.groupBy("patient").agg(latest.alias("a")).select("patient", *[F.col(f"a.{c}").alias(c) for c in cols])
 
 
-def encode_alert_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts as JSON text values for the alerts log; null fields are left out."""
-    a = alerts(spark, tables_dir)
-    body = F.struct(F.col("heart_rate"), F.struct(F.col("temp_timestamp").alias("timestamp"), "temperature",
-                                                  "unit").alias("body_temp"))
-    return a.select("patient", "temp_partition", "temp_offset", "window_start", F.to_json(body).alias("json"))
+def encode_alert_json(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The JSON text values of the alerts log."""
+    return publish_alerts(spark, tables_dir, output).select("patient", "temp_partition", "temp_offset", "window_start", "json")
 
 
 def pulse_count_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of each window after every counted pulse (a table turned into a stream)."""
-    counted = timed_pulses(spark, tables_dir).where(~F.col("late"))
+    counted = timed_pulses(spark, tables_dir).where(~F.col("late") & F.col("patient").isNotNull())
     # One window of one patient is at most a minute of heartbeats, so the
     # running count is a window function over a bounded group.
     w = F.row_number().over(Window.partitionBy("patient", "window_start").orderBy("partition", "offset"))
@@ -216,12 +234,16 @@ def _labelled(df: DataFrame) -> DataFrame:
     return df.withColumn("start_ms", s).withColumn("end_ms", s + F.lit(WINDOW_MS))
 
 
-def labelled_print(spark: SparkSession, tables_dir: str, label: str = "pulse-counts") -> DataFrame:
-    """Every pulse-count update rendered as a labelled text line."""
+def labelled_print(spark: SparkSession, tables_dir: str, label: str = "pulse-counts", output: str | None = None) -> DataFrame:
+    """Every pulse-count update rendered as a labelled text line, printed to the text files ``lines``."""
     u = _labelled(pulse_count_updates(spark, tables_dir))
     line = F.concat(F.lit(f"[{label}]: "), windowed_key_label(F.col("patient"), F.col("start_ms"), F.col("end_ms")),
                     F.lit(", "), F.col("running_count").cast("string"))
-    return u.select("partition", "offset", line.alias("line"))
+    lines = u.select("partition", "offset", line.alias("line"))
+    folder = output_folder(lines, label, output)
+    lines = write_part(lines, folder, "updates")
+    lines.select("line").write.text(f"{folder}/lines")
+    return lines
 
 
 def window_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,15 +289,20 @@ def instant_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return d.withColumn("epoch_ms", ms).withColumn("canonical", format_instant_millis(F.col("epoch_ms")))
 
 
-def peek_metrics(spark: SparkSession, tables_dir: str, observation: Observation | None = None) -> DataFrame:
-    """High closed windows, observed in passing: row count and largest count per run.
+def peek_metrics(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """High closed windows, observed in passing while they are written.
 
-    The metrics are filled when an action runs over the returned DataFrame
-    and can be read from ``observation.get``.
+    The run's row count and largest pulse count are recorded in ``metrics``.
     """
-    obs = observation or Observation("high_pulse_windows")
-    return final_pulse_windows(spark, tables_dir).observe(
-        obs, F.count(F.lit(1)).alias("rows"), F.max("pulse_count").alias("max_pulse_count"))
+    seen = Observation("high_pulse_windows")
+    windows = final_pulse_windows(spark, tables_dir)
+    folder = output_folder(windows, "high-pulse-windows", output)
+    windows = write_part(windows.observe(seen, F.count(F.lit(1)).alias("rows"), F.max("pulse_count").alias("max_pulse_count")),
+                         folder, "windows")
+    metrics = seen.get
+    write_part(spark.createDataFrame([(metrics["rows"], metrics["max_pulse_count"])], "rows bigint, max_pulse_count bigint"),
+               folder, "metrics")
+    return windows
 
 
 def processing_time_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.json import IS_OBJECT, decode_json
 from rillflow.sources.logs import read_if_written
+from rillflow.sources.outputs import output_folder, write_part
 
 
 def file_lines(files: DataFrame, content: str = "content") -> DataFrame:
@@ -114,14 +115,18 @@ def emitted_lines(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- queries
 
-def ingest_keyed_lines(spark: SparkSession, tables_dir: str, name_part: str = "/players/") -> DataFrame:
-    """Keyed text lines of the player files, split at the first '|'."""
+def ingest_keyed_lines(spark: SparkSession, tables_dir: str, name_part: str = "/players/", output: str | None = None) -> DataFrame:
+    """Keyed text lines of the player files, split at the first '|'; lines without one are written to ``rejects``."""
     files = spark.read.parquet(f"{tables_dir.rstrip('/')}/source_files.parquet")
-    return keyed_lines(files.where(F.col("file_name").contains(name_part)))
+    files = files.where(F.col("file_name").contains(name_part))
+    write_part(keyed_line_rejects(files), output_folder(files, "keyed-lines", output), "rejects")
+    return keyed_lines(files)
 
 
-def ingest_json_lines(spark: SparkSession, tables_dir: str, name_part: str = "/scores/") -> DataFrame:
-    """JSON score lines of the score files as typed records with null keys."""
+def ingest_json_lines(spark: SparkSession, tables_dir: str, name_part: str = "/scores/", output: str | None = None) -> DataFrame:
+    """JSON score lines of the score files as typed records with null keys; others are written to ``rejects``."""
+    rejects = json_line_rejects(spark, tables_dir, name_part)
+    write_part(rejects, output_folder(rejects, "json-lines", output), "rejects")
     files = spark.read.parquet(f"{tables_dir.rstrip('/')}/source_files.parquet")
     rows = json_line_outcomes(files.where(F.col("file_name").contains(name_part)))
     return (rows.where(F.col("outcome") == "accepted")

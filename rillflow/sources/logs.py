@@ -95,15 +95,3 @@ def scan_from_offsets(log: DataFrame, starts: DataFrame) -> DataFrame:
     return (log.join(s, ["topic", "partition"], "left")
             .where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
             .drop("start_offset"))
-
-
-def with_target_topic(log: DataFrame, topic: str | Column) -> DataFrame:
-    """Re-address records to another topic, keeping key, value, timestamp and partition."""
-    t = F.lit(topic) if isinstance(topic, str) else topic
-    return log.withColumn("topic", t)
-
-
-def append_to_log(records: DataFrame, path: str) -> None:
-    """Append envelope rows to a stored log, one folder per log partition."""
-    (records.select("topic", "partition", "offset", "timestamp", "key", "value")
-     .write.mode("append").partitionBy("topic").parquet(path))
