@@ -32,30 +32,41 @@ END_ID = 0
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _PIECES = re.compile(f"[{_WHITE}]*(?:[{_LETTERS}]+(?=[.,;:!?{_WHITE}]|$)|[^{_WHITE}]+)|[{_WHITE}]+")
+_WORD = re.compile(f" ?[{_LETTERS}]+")
 _REMEMBERED = 500_000
 _encoders: dict[str, "PieceEncoder"] = {}
 
 
-class PieceEncoder:
-    """Encodes texts piece by piece and remembers recent pieces."""
+class PieceEncoder(dict):
+    """Encodes texts piece by piece and remembers recent pieces.
+
+    Most new pieces are single words, which a byte-level vocabulary never
+    splits before merging, so they go to its merge rules directly.
+    """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.merges = self.tokenizer.model
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {c: spell(chr(c))[0][0] for c in range(0x250) if _WORD.fullmatch(chr(c)) or c == 32}
+
+    def __missing__(self, piece: str) -> bytes:
+        if _WORD.fullmatch(piece):
+            ids = [token.id for token in self.merges.tokenize(piece.translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        self[piece] = made = struct.pack(f"<{len(ids)}I", *ids)
+        return made
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers, closed by ``END_ID``."""
-        cut = [_PIECES.findall(t) for t in texts]
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*cut).difference(self.known))
-        for piece, made in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[piece] = struct.pack(f"<{len(made.ids)}I", *made.ids)
-        end = struct.pack("<I", END_ID)
-        return [b"".join(map(self.known.__getitem__, pieces)) + end for pieces in cut]
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit numbers, closed by ``END_ID``."""
+        if len(self) > _REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, _PIECES.findall(text))) + struct.pack("<I", END_ID)
 
 
 def _tokenize(definition: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -67,7 +78,7 @@ def _tokenize(definition: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
-                ids = encoder.encode([t or "" for t in rows.column("text").to_pylist()])
+                ids = [encoder.encode(t or "") for t in rows.column("text").to_pylist()]
                 counts = np.array([len(x) // 4 for x in ids], np.int64)
                 firsts = before + np.cumsum(counts) - counts
                 before += int(counts.sum())
