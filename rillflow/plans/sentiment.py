@@ -196,8 +196,6 @@ def translate_with_model(posts: DataFrame, make_translator: ModelFactory, target
 
 
 def sentiment_with_model(mentions: DataFrame, make_scorer: ModelFactory) -> DataFrame:
-    """Score mentions with a caller's model returning the three scores per row."""
-    schema = T.StructType([mentions.schema[c] for c in ["created_at", "id", "entity", "text"]]
-                          + [T.StructField(c, T.DoubleType()) for c in SENTIMENT_COLUMNS[4:]])
-    base = mentions.select("created_at", "id", "entity", "text")
-    return with_model(base, make_scorer, schema)
+    """Score mentions with a caller's model, which returns its batch with the three score columns added."""
+    scores = [T.StructField(c, T.DoubleType()) for c in SENTIMENT_COLUMNS[4:]]
+    return with_model(mentions, make_scorer, T.StructType([*mentions.schema.fields, *scores]))
