@@ -118,21 +118,23 @@ def product_catalogue(product_log: DataFrame) -> DataFrame:
             .select(F.col("entity_key").alias("product_key"), "product_id", "game_name"))
 
 
-def enriched_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enrich(scores: DataFrame, player_log: DataFrame, product_log: DataFrame) -> DataFrame:
     """Accepted scores with player (as of the score) and game (catalogue snapshot).
 
     Columns: topic, partition, offset, timestamp, product_key (the score's
     product id as text), player_id, player_name, product_id, game_name, score.
     """
-    # Copies of player and game records change no latest value, so they may stay.
-    scores = accepted_scores(read_table(spark, tables_dir, "score_log"))
-    catalogue = product_catalogue(read_table(spark, tables_dir, "product_log"))
     # The catalogue is joined first: it is a replicated lookup and drops
     # scores of unknown games before the larger player join.
-    with_game = lookup_join(
-        scores.withColumn("product_key", F.col("product_id").cast("string")).drop("product_id"),
-        catalogue, "product_key")
-    return with_players_asof(with_game, read_table(spark, tables_dir, "player_log"))
+    keyed = scores.withColumn("product_key", F.col("product_id").cast("string")).drop("product_id")
+    return with_players_asof(lookup_join(keyed, product_catalogue(product_log), "product_key"), player_log)
+
+
+def enriched_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All accepted scores of the stored log, enriched."""
+    # Copies of player and game records change no latest value, so they may stay.
+    scores, players, products = (read_table(spark, tables_dir, name) for name in ("score_log", "player_log", "product_log"))
+    return enrich(accepted_scores(scores), players, products)
 
 
 # ---------------------------------------------------------------- queries

@@ -1,11 +1,9 @@
 """The leaderboard as a continuous job.
 
-Scores are read as a stream; players and games are tables.  Each score is
-joined to the player version valid at its time (a stream-static join on the
-player key and the version's validity interval) and to the game catalogue.
-Boards live in Spark's state store, one bounded state per game (at most three
-entries), updated by ``applyInPandasWithState``; each micro-batch upserts the
-boards it changed into the board table.
+Each micro-batch of the score log is decoded and enriched by the same plans as
+the batch job, reduced to the top scores of each game, and merged with the
+boards that earlier batches left.  So a game costs a few rows per task whatever
+its share of the scores, and the boards it changes are upserted.
 
 An equal score keeps the entry with the earliest (timestamp, partition,
 offset), whatever order micro-batches deliver records in, so the board table
@@ -15,76 +13,20 @@ record change nothing.
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rillflow.plans.leaderboard import BOARD_SIZE, entity_versions, product_catalogue, score_outcomes
+from rillflow.operators.topk import top_k_distinct
+from rillflow.plans.leaderboard import BOARD_SIZE, ENTRY, SEQ, accepted_scores, enrich, score_outcomes
 from rillflow.session import work_dir
-from rillflow.sources.logs import read_log
-from rillflow.streaming.common import read_log_stream, read_upserted, run_available, write_batch
+from rillflow.sources.logs import read_table
+from rillflow.streaming.common import merge_batch, read_log_stream, read_upserted, run_available
 
-BOARD_ROW = ("product_key string, rank int, product_id bigint, player_id bigint, player_name string, "
-             "game_name string, score double")
-BOARD_STATE = "entries string"
 
-
-def player_validity(player_log: DataFrame) -> DataFrame:
-    """Player versions with the interval in which each is the current one.
-
-    A version is current from its timestamp until the next version's
-    timestamp; versions with equal timestamps are ordered by partition and
-    offset and only the last of them is ever current.
-    """
-    v = entity_versions(player_log, "player_id", "player_name")
-    w = Window.partitionBy("entity_key").orderBy("timestamp", "partition", "offset")
-    return v.select(F.col("entity_key").alias("player_key"), F.col("timestamp").alias("valid_from"),
-                    F.lead("timestamp").over(w).alias("valid_to"), "live",
-                    F.col("player_id").alias("p_id"), "player_name")
-
-
-def enriched_score_stream(spark: SparkSession, tables_dir: str, scores: DataFrame) -> DataFrame:
-    accepted = score_outcomes(scores).where(F.col("outcome") == "accepted")
-    catalogue = product_catalogue(read_log(spark, tables_dir, "product_log"))
-    with_game = (accepted.withColumn("product_key", F.col("product_id").cast("string")).drop("product_id")
-                 .join(F.broadcast(catalogue), "product_key"))
-    versions = player_validity(read_log(spark, tables_dir, "player_log"))
-    cond = ((F.col("player_key") == F.col("player_id").cast("string"))
-            & (F.col("valid_from") <= F.col("timestamp"))
-            & (F.col("valid_to").isNull() | (F.col("timestamp") < F.col("valid_to"))))
-    joined = with_game.join(versions, cond).where(F.col("live"))
-    return joined.select("product_key", "timestamp", "partition", "offset", F.col("p_id").alias("player_id"),
-                         "player_name", "product_id", "game_name", "score")
-
-
-def _better_seq(a, b) -> bool:
-    return tuple(a) < tuple(b)
-
-
-def update_board(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a micro-batch's scores into one game's board of distinct top scores."""
-    entries = json.loads(state.get[0]) if state.exists else []
-    for pdf in batches:
-        for r in pdf.to_dict("records"):
-            s = float(r["score"]) + 0.0
-            seq = [int(pd.Timestamp(r["timestamp"]).value // 1000), int(r["partition"]), int(r["offset"])]
-            e = [s, seq, int(r["product_id"]), int(r["player_id"]), r["player_name"], r["game_name"], r["score"]]
-            same = [x for x in entries if x[0] == s]
-            if same:
-                if _better_seq(seq, same[0][1]):
-                    entries = [x for x in entries if x[0] != s] + [e]
-                continue
-            entries = sorted(entries + [e], key=lambda x: -x[0])[:BOARD_SIZE]
-    entries = sorted(entries, key=lambda x: -x[0])
-    state.update((json.dumps(entries),))
-    rows = [(key[0], i, e[2], e[3], e[4], e[5], e[6]) for i, e in enumerate(entries, start=1)]
-    yield pd.DataFrame(rows, columns=["product_key", "rank", "product_id", "player_id", "player_name",
-                                      "game_name", "score"])
+def top_scores(scores: DataFrame) -> DataFrame:
+    return top_k_distinct(scores, ["product_key"], "score", SEQ, ENTRY, k=BOARD_SIZE)
 
 
 def start_leaderboard_stream(spark: SparkSession, tables_dir: str, state_dir: str,
@@ -92,17 +34,14 @@ def start_leaderboard_stream(spark: SparkSession, tables_dir: str, state_dir: st
     """Run the continuous leaderboard over everything available, then stop.
 
     Boards go to ``state_dir/boards`` (upserted per game), undecodable score
-    records to ``state_dir/rejects``; progress and board state are kept under
+    records to ``state_dir/rejects``; progress is kept under
     ``state_dir/checkpoints``.  Calling it again resumes where it stopped.
     """
-    scores = read_log_stream(spark, tables_dir, "score_log", max_files_per_trigger)
-    boards = (enriched_score_stream(spark, tables_dir, scores)
-              .groupBy("product_key")
-              .applyInPandasWithState(update_board, BOARD_ROW, BOARD_STATE, "update", GroupStateTimeout.NoTimeout))
+    players, products = (read_table(spark, tables_dir, name) for name in ("player_log", "product_log"))
     boards_dir = os.path.join(state_dir, "boards")
-    run_available(boards.writeStream.outputMode("update")
-                  .foreachBatch(lambda df, bid: write_batch(df, boards_dir, bid)),
-                  os.path.join(state_dir, "checkpoints", "boards"))
+    run_available(read_log_stream(spark, tables_dir, "score_log", max_files_per_trigger).writeStream.foreachBatch(
+        lambda log, batch_id: merge_batch(enrich(accepted_scores(log), players, products), top_scores, boards_dir, ["product_key"], batch_id)),
+        os.path.join(state_dir, "checkpoints", "boards"))
     rejects = (score_outcomes(read_log_stream(spark, tables_dir, "score_log", max_files_per_trigger))
                .where(~F.col("outcome").isin("accepted", "skipped"))
                .select("topic", "partition", "offset", F.col("outcome").alias("reason")))
