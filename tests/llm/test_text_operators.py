@@ -161,6 +161,27 @@ def test_shared_passages(docs, empty, rows):
     assert passages.shared_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("changed, least", [(0.1, 1.0), (0.2, 0.97), (0.3, 0.9)])
+def test_passages_with_changed_words(spark, changed, least):
+    """Made-up texts: each pair shares 60 words, of which some are changed."""
+    rng = random.Random(11)
+
+    def words(n):
+        return [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+
+    texts = []
+    for _ in range(100):
+        passage = words(60)
+        other = list(passage)
+        for i in rng.sample(range(60), round(60 * changed)):
+            other[i] = "changed" + str(rng.randrange(10 ** 6))
+        texts += [" ".join(words(50) + p + words(50)) for p in (passage, other)]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    pairs = {frozenset((r.doc_id, r.other_id)) for r in found}
+    assert all(max(p) == min(p) + 1 and min(p) % 2 == 0 for p in pairs)
+    assert len(pairs) >= least * 100
+
+
 def test_chain_prefers_matches_in_order():
     import numpy as np
 
