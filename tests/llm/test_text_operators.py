@@ -182,6 +182,22 @@ def test_passages_with_changed_words(spark, changed, least):
     assert len(pairs) >= least * 100
 
 
+def test_passages_of_common_parts(spark):
+    """Made-up texts: two share three sentences in a row, and each of these also stands alone in 50 others."""
+    rng = random.Random(12)
+
+    def words(n):
+        return [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+
+    texts = []
+    for _ in range(20):
+        parts = [words(25) for _ in range(3)]
+        texts += [" ".join(words(30) + sum(parts, []) + words(30)) for _ in range(2)]
+        texts += [" ".join(words(20) + part + words(20)) for part in parts for _ in range(50)]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {frozenset((r.doc_id, r.other_id)) for r in found if r.end_word - r.start_word >= 75} == {frozenset((i, i + 1)) for i in range(0, len(texts), 152)}
+
+
 def test_chain_prefers_matches_in_order():
     import numpy as np
 
