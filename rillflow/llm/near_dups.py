@@ -1,6 +1,8 @@
 """Near-duplicate documents: banded MinHash candidates, tested in sequence, confirmed exactly.
 
-Each distinct set of word shingles gets a signature whose bands name buckets.
+Each distinct set of word shingles gets a signature whose bands name buckets,
+as many as leave a pair just at the threshold without a common bucket with a
+probability of at most ``MISS``.
 Instead of all pairs, a bucket proposes each member with one leader, and later
 every member of a bucket with its leader where their components still differ.
 What then remains apart in a bucket is compared in blocks of bounded size that
@@ -20,7 +22,7 @@ ignored.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import comb
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -31,31 +33,43 @@ from rillflow.llm.arrays import mix, runs_of, slices, split_words
 from rillflow.llm.components import components
 from rillflow.llm.storage import stored
 
-BANDS, ROWS = 20, 5
+ROWS = 5
 BATCH = 10
 BLOCK = 256
 MISS = 1e-7
-_SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
-_FACTORS, _SHIFTS = _SEEDS[0] | np.uint32(1), _SEEDS[1]
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def bands_for(threshold: float, miss: float = MISS) -> int:
+    """The bands with which a pair just at ``threshold`` shares no bucket with a probability of at most ``miss``."""
+    return ceil(log(miss) / log(1 - threshold ** ROWS)) if threshold < 1 else 1
+
+
+def hash_functions(bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts of the hash functions of all bands."""
+    seeds = mix(np.arange(1, 2 * bands * ROWS + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
+    return seeds[0] | np.uint32(1), seeds[1]
+
+
+def signature(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The minimum of each hash function over a set of shingles."""
+    factors, shifts = functions
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(BANDS * ROWS, np.iinfo(np.uint32).max, np.uint32)
+    least = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
     for i in range(0, len(low), 1024):
-        np.minimum(least, (low[i:i + 1024, None] * _FACTORS + _SHIFTS).min(axis=0), out=least)
+        np.minimum(least, (low[i:i + 1024, None] * factors + shifts).min(axis=0), out=least)
     return least
 
 
-def _signatures(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _signatures(size: int, bands_each: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    functions = hash_functions(bands_each)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             words = split_words(rows.column("text"))
             counts, keys, signatures, bands = [], [], [], []
             for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
                 shingles = np.unique(runs_of(words.hashes[a:b], size))
-                least = signature(shingles)
+                least = signature(shingles, functions)
                 counts.append(len(shingles))
                 keys.append(int(mix(shingles).sum(dtype=np.uint64).astype(np.int64)) if len(shingles) else None)
                 signatures.append(least.tobytes())
@@ -69,8 +83,8 @@ def _signatures(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 def runs_of_bands(least: np.ndarray) -> np.ndarray:
     """One number per band that names the bucket."""
-    total = np.arange(BANDS, dtype=np.uint64)
-    for column in least.astype(np.uint64).reshape(BANDS, ROWS).T:
+    total = np.arange(len(least) // ROWS, dtype=np.uint64)
+    for column in least.astype(np.uint64).reshape(-1, ROWS).T:
         total = mix(total + column)
     return total.astype(np.int64)
 
@@ -83,7 +97,7 @@ def fewest_matches(threshold: float, miss: float = MISS) -> list[int]:
     chance give at most ``m`` hits.
     """
     bounds = []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    for n in range(BATCH, bands_for(threshold, miss) * ROWS + 1, BATCH):
         m, reach = 0, (1 - threshold) ** (n + 1)
         while reach < miss:
             m += 1
@@ -93,11 +107,11 @@ def fewest_matches(threshold: float, miss: float = MISS) -> list[int]:
 
 
 def _compare_signatures(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    bounds = fewest_matches(threshold)
+    bounds, width = fewest_matches(threshold), bands_for(threshold) * ROWS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, BANDS * ROWS) for c in ("left", "right"))
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, width) for c in ("left", "right"))
             alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
             for k, bound in enumerate(bounds):
                 part = slice(k * BATCH, (k + 1) * BATCH)
@@ -124,12 +138,12 @@ def _confirm(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], It
 
 def _join_components(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     """Links that join components within one block, found without writing out its pairs."""
-    bounds = fewest_matches(percent / 100)
+    bounds, functions = fewest_matches(percent / 100), hash_functions(bands_for(percent / 100))
 
     def run(block: pa.Table) -> pa.Table:
         words = split_words(block.column("text").combine_chunks())
         sets = [np.unique(runs_of(words.hashes[a:b], size)) for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist())]
-        signatures = np.array([signature(x) for x in sets])
+        signatures = np.array([signature(x, functions) for x in sets])
         sizes = np.array([len(x) for x in sets])
         part, root, keys = (block.column(c).to_numpy().copy() for c in ("part", "root", "set_key"))
         across = block.column("low")[0] != block.column("high")[0]
@@ -163,7 +177,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     rows = stored(texts.select("doc_id", "text_hash", "text").mapInArrow(
-        _signatures(size), "doc_id long, text_hash long, n_shingles long, set_key long, signature binary, bands array<long>"), "signatures")
+        _signatures(size, bands_for(percent / 100)), "doc_id long, text_hash long, n_shingles long, set_key long, signature binary, bands array<long>"), "signatures")
     sets = stored(rows.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("source"), F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"),
         F.first("bands").alias("bands")), "shingle-sets")

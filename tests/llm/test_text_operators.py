@@ -62,6 +62,19 @@ def test_near_duplicates_find_all_components(docs, empty, rows):
     assert near_dups.near_duplicates(empty).count() == 0
 
 
+def test_pairs_at_the_threshold_share_a_bucket():
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    functions = near_dups.hash_functions(near_dups.bands_for(0.8))
+    apart = 0
+    for _ in range(20_000):
+        shingles = rng.integers(0, 1 << 63, 50, dtype=np.uint64)
+        one, other = (near_dups.runs_of_bands(near_dups.signature(x, functions)) for x in (shingles[:45], shingles[5:]))
+        apart += not (one == other).any()
+    assert apart == 0
+
+
 def test_one_of_each_group_stays(docs):
     kept = near_dups.keep_one_of_each(docs)
     texts = [r.text for r in kept.collect()]
