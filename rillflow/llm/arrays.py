@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 
 _U64 = np.uint64
 _BASE, _ROUNDS = _U64(0x9E3779B97F4A7C15), (_U64(0xBF58476D1CE4E5B9), _U64(0x94D049BB133111EB))
-_INVERSE = _U64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+# Places weigh powers of the base; its inverse takes the weight of a span's start away.
+_BASES, _STEP = (_BASE, _U64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))), 1 << 16
+_SMALL_STEPS = [np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(_STEP - 1, base, np.uint64)))) for base in _BASES]
 _BYTE = np.random.default_rng(20250203).integers(1, 1 << 63, 256, dtype=np.uint64)
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -62,22 +63,33 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return every[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def _large_steps(k: int, n: int) -> np.ndarray:
+    """Every ``_STEP``-th power, as far as places below ``n`` need them."""
+    steps = np.full(n // _STEP + 1, pow(int(_BASES[k]), _STEP, 1 << 64), np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
+
+
 def running_hash(data: np.ndarray) -> np.ndarray:
     """Prefix sums from which ``span_hash`` takes the hash of any span."""
-    if len(_powers[0]) < len(data) + 1:
-        n = max(len(data) + 1, 1 << 21)
-        for k, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(n, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.cumprod(steps)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _powers[0][:len(data)], out=sums[1:])
+    for i, large in enumerate(_large_steps(0, len(data))):
+        part = data[i * _STEP:(i + 1) * _STEP]
+        terms = _BYTE[part] * (_SMALL_STEPS[0][:len(part)] * large)
+        if len(part):
+            terms[:1] += sums[i * _STEP]
+        np.cumsum(terms, out=sums[i * _STEP + 1:i * _STEP + 1 + len(part)])
     return sums
 
 
 def span_hash(sums: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
     """Hashes of the spans ``start:end``; equal strings have equal hashes."""
-    return mix((sums[end] - sums[start]) * _powers[1][:len(sums)][start])
+    large = _large_steps(1, len(sums))
+    if isinstance(start, slice):
+        undo = np.multiply.outer(large, _SMALL_STEPS[1]).ravel()[:len(sums)][start]
+    else:
+        undo = _SMALL_STEPS[1][start % _STEP] * large[start // _STEP]
+    return mix((sums[end] - sums[start]) * undo)
 
 
 class Spans(NamedTuple):
