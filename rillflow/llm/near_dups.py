@@ -246,7 +246,7 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     """
     found = near_duplicates(docs, size, percent).where("kept").groupBy("doc_id", "text_hash").count()
     found = stored(found.toDF("kept_id", "kept_hash", "kept_rows"), "kept")
-    same = docs["doc_id"].eqNullSafe(F.col("kept_id")) & (F.xxhash64(docs["text"]) == F.col("kept_hash"))
+    same = docs["doc_id"].eqNullSafe(found["kept_id"]) & (F.xxhash64(docs["text"]) == found["kept_hash"])
     single = docs.join(found.where("kept_rows = 1"), same, "left_semi")
     repeated = docs.join(found.where("kept_rows > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"])
     return single.unionByName(repeated)

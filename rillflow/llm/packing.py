@@ -85,6 +85,7 @@ def _tokenize(definition: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(np.full(len(ids), part, np.int32)), pa.array(firsts), pa.array(counts), pa.array(ids, pa.binary())],
                     ["doc_id", "part", "before", "doc_tokens", "ids"])
+        encoder.clear()  # workers live on after the task
     return run
 
 

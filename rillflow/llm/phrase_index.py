@@ -192,7 +192,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def keep_clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no window of any benchmark item, with all their columns."""
     hit = contamination(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct()
-    return docs.join(stored(hit, "contaminated"), docs["doc_id"].eqNullSafe(F.col("hit_id")) & (F.xxhash64(docs["text"]) == F.col("hit_hash")), "left_anti")
+    hit = stored(hit, "contaminated")
+    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]) & (F.xxhash64(docs["text"]) == hit["hit_hash"]), "left_anti")
 
 
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ A byte-level vocabulary merges bytes inside a pre-token only, so the number of
 tokens of a text is the sum over its pre-tokens.  Texts are cut where a
 pre-token is sure to begin.  Each distinct piece of the corpus is encoded
 once, and its count is joined to the frequencies of pieces per document.  The
-counts of the most frequent pieces travel with the tasks, a table of fixed
-size; all other pieces are too rare to crowd one partition and are joined by
+counts of frequent pieces travel with the tasks: those that make up at least
+one in ``CARRIED`` of all pieces, so there are never more than ``CARRIED`` of
+them.  All other pieces are too rare to crowd one partition and are joined by
 their text.
 
 Defined results: null text counts as empty and has no tokens; strings of the
@@ -29,7 +30,7 @@ from rillflow.llm.arrays import running_hash, slices, span_hash, text_bytes
 from rillflow.llm.packing import default_tokenizer
 from rillflow.llm.storage import stored
 
-CARRIED = 100_000
+CARRIED = 1_000_000
 _LETTER, _DIGIT, _MARK, _WHITE = 1, 2, 3, 4
 # The kind of each byte; 0 where a byte alone does not tell.
 _KIND = np.zeros(256, np.uint8)
@@ -165,7 +166,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, carried: int = CARRIED) -> Dat
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     distinct = texts.select("text").mapInArrow(_pieces(special), "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n"))
     pieces = stored(distinct.mapInArrow(_encode(definition), "piece binary, n long, tokens long"), "pieces")
-    top = pieces.orderBy(F.desc("n"), "piece").limit(carried).select("piece", "tokens").toArrow().combine_chunks()
+    total = pieces.agg(F.sum("n")).first()[0] or 0
+    top = pieces.where(F.col("n") * carried >= total).select("piece", "tokens").toArrow().combine_chunks()
     data, bounds = text_bytes(top.column("piece").combine_chunks() if top.num_rows else pa.array([], pa.binary()))
     hashes = span_hash(running_hash(data), bounds[:-1], bounds[1:])
     order = np.argsort(hashes)

@@ -88,7 +88,7 @@ def test_ranks_are_those_of_scoring_every_document(spark):
     assert ranked_search.search(docs, queries.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("carried", [0, 20, 100_000])
+@pytest.mark.parametrize("carried", [0, 20, 1_000_000])
 def test_token_counts_are_those_of_whole_texts(spark, carried):
     from tokenizers import Tokenizer
 
