@@ -78,6 +78,32 @@ def running_boards(df: DataFrame, by: list[str], order: list[str], score: str, e
     return d.withColumn("board", board).drop("__rf_new", "__rf_held", *places)
 
 
+def carried_boards(tops: DataFrame, key: str, block: str, score: str, rank: str, fields: list[str], k: int = 3) -> DataFrame:
+    """The entries on a key's board when each of its blocks begins, from the top scores of all its blocks.
+
+    One row per key, block and entry: ``key``, ``block``, ``entry`` with
+    ``fields``, and ``score``.  A key's first block has none.
+    """
+    entry = F.struct(*[F.col(f) for f in fields]).alias("entry")
+    after = (running_boards(tops.select(key, block, rank, score, entry), [key], [block, rank], score, "entry", k)
+             .groupBy(key, block).agg(F.max_by("board", rank).alias("board")))
+    following = F.lead(block).over(Window.partitionBy(key).orderBy(block))
+    return (after.select(key, following.alias(block), "board").where(F.col(block).isNotNull())
+            .select(key, block, F.explode("board").alias("entry")).withColumn(score, F.col("entry")[score]))
+
+
+def boards_in_blocks(records: DataFrame, carried: DataFrame, key: str, block: str, score: str, order: list[str], fields: list[str],
+                     emit: list[str], k: int = 3) -> DataFrame:
+    """The board after every record, where blocks start from their ``carried`` entries."""
+    entry = F.struct(*[F.col(f) for f in fields]).alias("entry")
+    columns = list(dict.fromkeys([*order, *emit]))
+    given = records.select(key, block, *[c for c in columns if c not in (key, block)], F.col(score).alias("__rf_score"), entry, F.lit(1).alias("__rf_kind"))
+    starts = carried.select(key, block, F.col(score).alias("__rf_score"), "entry", F.lit(0).alias("__rf_kind"))
+    boards = running_boards(given.unionByName(starts, allowMissingColumns=True), [key, block], ["__rf_kind", *order],
+                            "__rf_score", "entry", k)
+    return boards.where(F.col("__rf_kind") == 1).select(key, *[c for c in columns if c != key], "board")
+
+
 def board_changelog(df: DataFrame, key: str, score: str, order: list[str], fields: list[str], emit: list[str],
                     k: int = 3, block_unit: str = "hour") -> DataFrame:
     """The whole board of ``key`` after every record, in ``order``.
@@ -87,17 +113,6 @@ def board_changelog(df: DataFrame, key: str, score: str, order: list[str], field
     array of entries with ``fields``, best first.
     """
     blk, rank = "__rf_block", "__rf_rank"
-    entry = F.struct(*[F.col(f) for f in fields]).alias("entry")
     d = df.withColumn(blk, time_block(F.col(order[0]), block_unit))
     tops = top_k_distinct(d, [key, blk], score, order, list(dict.fromkeys([*fields, score])), k=k, rank_name=rank)
-    after = (running_boards(tops.select(key, blk, rank, score, entry), [key], [blk, rank], score, "entry", k)
-             .groupBy(key, blk).agg(F.max_by("board", rank).alias("board")))
-    following = F.lead(blk).over(Window.partitionBy(key).orderBy(blk))
-    carried = (after.select(key, following.alias(blk), "board").where(F.col(blk).isNotNull())
-               .select(key, blk, F.explode("board").alias("entry")).withColumn(score, F.col("entry")[score]))
-    columns = list(dict.fromkeys([*order, *emit]))
-    records = d.select(key, blk, *columns, F.col(score).alias("__rf_score"), entry, F.lit(1).alias("__rf_kind"))
-    starts = carried.select(key, blk, F.col(score).alias("__rf_score"), "entry", F.lit(0).alias("__rf_kind"))
-    boards = running_boards(records.unionByName(starts, allowMissingColumns=True), [key, blk], ["__rf_kind", *order],
-                            "__rf_score", "entry", k)
-    return boards.where(F.col("__rf_kind") == 1).select(key, *[c for c in columns if c != key], "board")
+    return boards_in_blocks(d, carried_boards(tops, key, blk, score, rank, fields, k), key, blk, score, order, fields, emit, k)
