@@ -5,14 +5,14 @@ bytes, then the record in Avro binary encoding: fields in schema order, a
 long as a zig-zag variable-length integer, a string as its UTF-8 length
 (zig-zag) and bytes, a double as eight little-endian IEEE-754 bytes.  Spark's
 ``to_avro`` needs a package that is not always installed, so the encoder is a
-vectorized pandas UDF over Arrow batches.
+UDF over Arrow batches.
 """
 
 from __future__ import annotations
 
 import struct
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,19 +47,17 @@ def encode_field(kind: str, v) -> bytes:
 
 
 def framed_record_encoder(kinds: list[str], schema_id: int):
-    """A pandas UDF turning a struct of ``kinds`` fields into framed Avro bytes."""
+    """An Arrow UDF turning a struct of ``kinds`` fields into framed Avro bytes.
+
+    Arrow columns keep whole numbers whole next to nulls.  The record has no
+    way to write a null, so a row with a null field gets a null payload.
+    """
     header = MAGIC_BYTE + struct.pack(">i", schema_id)
 
-    @F.pandas_udf(T.BinaryType())
-    def encode(rec: pd.DataFrame) -> pd.Series:
-        cols = [rec.iloc[:, i].tolist() for i in range(len(kinds))]
-        out = []
-        for values in zip(*cols):
-            if any(v is None for v in values):
-                out.append(None)
-                continue
-            out.append(header + b"".join(encode_field(k, v) for k, v in zip(kinds, values)))
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf(T.BinaryType())
+    def encode(records: pa.Array) -> pa.Array:
+        columns = [[None if v is None else encode_field(kind, v) for v in column.to_pylist()] for kind, column in zip(kinds, records.flatten())]
+        return pa.array([None if None in fields else header + b"".join(fields) for fields in zip(*columns)], pa.binary())
 
     return encode
 

@@ -10,7 +10,7 @@ is not confused with one that is not JSON.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,8 +32,9 @@ def _wire_schema(fields: dict) -> T.StructType:
 
 def _convert(col: Column, spec) -> Column:
     if isinstance(spec, dict):
-        inner = F.from_json(col, _wire_schema(spec), _STRICT)
-        return F.struct(*[_convert(inner.getField(k), v).alias(k) for k, v in spec.items()])
+        inner = F.array(F.from_json(col, _wire_schema(spec), _STRICT))
+        # The lambda's argument is parsed once, whatever the number of fields.
+        return F.get(F.transform(inner, lambda x: F.struct(*[_convert(x.getField(k), v).alias(k) for k, v in spec.items()])), F.lit(0))
     if spec in ("double", "bigint", "int"):
         return col.try_cast(spec)
     if spec == "integer_text":
@@ -54,8 +55,27 @@ def decode_json(text: Column, fields: dict) -> Column:
     object, and nothing else, counts as malformed; the struct's ``_is_object``
     field says which.
     """
+    return _typed(_parsed(text, fields), fields)
+
+
+def with_json(df: DataFrame, text: Column, fields: dict, name: str = "json") -> DataFrame:
+    """``df`` with the struct of :func:`decode_json` as column ``name``.
+
+    Filters and columns that use the struct would each repeat the parse, as
+    Spark moves them next to the scan.  A generator between them keeps the
+    parsed value, so each text is parsed once.
+    """
+    wire = f"__rf_{name}"
+    held = df.select("*", F.explode(F.array(_parsed(text, fields))).alias(wire))
+    return held.select(*df.columns, _typed(F.col(wire), fields).alias(name))
+
+
+def _parsed(text: Column, fields: dict) -> Column:
     # Inside brackets, text after the object breaks the parse instead of being ignored.
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_wire_schema(fields)), _STRICT)
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_wire_schema(fields)), _STRICT)
+
+
+def _typed(parsed: Column, fields: dict) -> Column:
     wire = F.get(parsed, F.lit(0))
     flag = F.coalesce((F.size(parsed) == 1) & wire.isNotNull(), F.lit(False))
     return F.struct(*[_convert(wire.getField(k), v).alias(k) for k, v in fields.items()], flag.alias(IS_OBJECT))

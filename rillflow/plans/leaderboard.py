@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.hashing import key_hash_partition
-from rillflow.functions.json import IS_OBJECT, decode_json
+from rillflow.functions.json import IS_OBJECT, with_json
 from rillflow.operators.changelog import asof_lookup, latest_per_key
 from rillflow.operators.joins import lookup_join
 from rillflow.operators.scan import running, time_block
 from rillflow.operators.topk import board_changelog, board_list, top_k_distinct
 from rillflow.plans.records import route
 from rillflow.sources.logs import distinct_records, key_text, read_table, value_text
-from rillflow.sources.outputs import as_records, output_folder, write_part
+from rillflow.sources.outputs import as_records, kept, output_folder, write_part
 
 SCORE_FIELDS = {"score": "double", "product_id": "bigint", "player_id": "bigint"}
 ENTITY_FIELDS = {"id": "bigint", "name": "string"}
@@ -49,8 +49,7 @@ def score_outcomes(log: DataFrame) -> DataFrame:
     score); or a reject reason: ``malformed`` (not a JSON object),
     ``null_score``, ``null_player_id``.
     """
-    text = value_text()
-    d = decode_json(text, SCORE_FIELDS)
+    log, d = with_json(log, value_text(), SCORE_FIELDS), F.col("json")
     outcome = (F.when(F.col("value").isNull(), F.lit("skipped"))
                .when(~d[IS_OBJECT], F.lit("malformed"))
                .when(d["score"].isNull(), F.lit("null_score"))
@@ -66,6 +65,16 @@ def accepted_scores(log: DataFrame) -> DataFrame:
     return distinct_records(score_outcomes(log).where(F.col("outcome") == "accepted").drop("outcome", "key"))
 
 
+def kept_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outcome of every score record, decoded once and stored for all results of a job."""
+    outcomes = score_outcomes(read_table(spark, tables_dir, "score_log")).drop("key")
+    return kept(distinct_records(outcomes), "score-outcomes")
+
+
+def rejected(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(~F.col("outcome").isin("accepted", "skipped")).select("topic", "partition", "offset", F.col("outcome").alias("reason"))
+
+
 def score_rejects_of(log: DataFrame) -> DataFrame:
     return distinct_records(score_outcomes(log).where(~F.col("outcome").isin("accepted", "skipped"))
                             .select("topic", "partition", "offset", F.col("outcome").alias("reason")))
@@ -76,8 +85,7 @@ def entity_versions(log: DataFrame, id_name: str, name_name: str) -> DataFrame:
 
     A null value, or one that is not a JSON object, is a delete.
     """
-    text = value_text()
-    d = decode_json(text, ENTITY_FIELDS)
+    log, d = with_json(log, value_text(), ENTITY_FIELDS), F.col("json")
     return log.select("topic", "partition", "offset", "timestamp", key_text().alias("entity_key"),
                       d[IS_OBJECT].alias("live"),
                       d["id"].alias(id_name), d["name"].alias(name_name))
@@ -130,11 +138,12 @@ def enrich(scores: DataFrame, player_log: DataFrame, product_log: DataFrame) ->
     return with_players_asof(lookup_join(keyed, product_catalogue(product_log), "product_key"), player_log)
 
 
-def enriched_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All accepted scores of the stored log, enriched."""
+def enriched_scores(spark: SparkSession, tables_dir: str, outcomes: DataFrame | None = None) -> DataFrame:
+    """All accepted scores of the stored log, enriched; ``outcomes`` if they are decoded already."""
     # Copies of player and game records change no latest value, so they may stay.
-    scores, players, products = (read_table(spark, tables_dir, name) for name in ("score_log", "player_log", "product_log"))
-    return enrich(accepted_scores(scores), players, products)
+    players, products = (read_table(spark, tables_dir, name) for name in ("player_log", "product_log"))
+    scores = (outcomes or kept_outcomes(spark, tables_dir)).where(F.col("outcome") == "accepted").drop("outcome")
+    return enrich(scores, players, products)
 
 
 # ---------------------------------------------------------------- queries
@@ -177,9 +186,9 @@ def scores_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition", "offset", "player_id", "product_id", "player_name", "game_name", "score")
 
 
-def board_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def board_rows(spark: SparkSession, tables_dir: str, outcomes: DataFrame | None = None) -> DataFrame:
     """Final boards, one row per game key and rank: product_key, rank and the entry."""
-    return top_k_distinct(enriched_scores(spark, tables_dir), ["product_key"], "score", SEQ, ENTRY,
+    return top_k_distinct(enriched_scores(spark, tables_dir, outcomes), ["product_key"], "score", SEQ, ENTRY,
                           k=BOARD_SIZE)
 
 
@@ -189,9 +198,10 @@ def leaderboard_boards(spark: SparkSession, tables_dir: str, output: str | None
     The output folder gets the board table (``boards``, keyed by
     ``product_key`` as the lookups below expect it) and ``rejects``.
     """
-    boards = board_rows(spark, tables_dir)
+    outcomes = kept_outcomes(spark, tables_dir)
+    boards = board_rows(spark, tables_dir, outcomes)
     folder = output_folder(boards, "leaderboard-boards", output)
-    write_part(score_rejects(spark, tables_dir), folder, "rejects")
+    write_part(rejected(outcomes), folder, "rejects")
     return _board_entries(write_part(boards, folder, "boards"), "product_id")
 
 
@@ -202,9 +212,10 @@ def publish_boards(spark: SparkSession, tables_dir: str, output: str | None = No
     in the order of the scores.  ``row`` carries the score's own ``partition``
     and ``offset`` and the board as an array.
     """
-    scores = enriched_scores(spark, tables_dir)
+    outcomes = kept_outcomes(spark, tables_dir)
+    scores = enriched_scores(spark, tables_dir, outcomes)
     folder = output_folder(scores, HIGH_SCORES, output)
-    write_part(score_rejects(spark, tables_dir), folder, "rejects")
+    write_part(rejected(outcomes), folder, "rejects")
     target = route(F.col("product_key").cast("binary"))
     scores = write_part(scores.withColumn("log_partition", target), folder, "scores")
     numbered = running(scores, ["log_partition"], SEQ, None, "count", time_block(F.col("timestamp")), "log_offset")

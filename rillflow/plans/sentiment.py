@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillflow.functions.avro import framed_avro
-from rillflow.functions.json import IS_OBJECT, decode_json
+from rillflow.functions.json import IS_OBJECT, with_json
 from rillflow.functions.text import tokens
 from rillflow.sources.logs import read_log, value_text
-from rillflow.sources.outputs import output_folder, publish, write_part
+from rillflow.sources.outputs import kept, output_folder, publish, write_part
 
 POST_FIELDS = {
     "CreatedAt": "bigint", "Id": "bigint", "Text": "string", "Lang": "string", "Retweet": "boolean",
@@ -50,8 +50,7 @@ SENTIMENT_SCHEMA_ID = 1
 
 def post_outcomes(log: DataFrame) -> DataFrame:
     """Decoded posts with ``outcome``: accepted, retweet (dropped) or a reject reason."""
-    text = value_text()
-    d = decode_json(text, POST_FIELDS)
+    log, d = with_json(log, value_text(), POST_FIELDS), F.col("json")
     obj = d[IS_OBJECT]
     outcome = (F.when(~obj, F.lit("malformed"))
                .when(d["Retweet"].isNull(), F.lit("null_retweet"))
@@ -59,7 +58,7 @@ def post_outcomes(log: DataFrame) -> DataFrame:
                .when(d["Lang"].isNull(), F.lit("null_lang"))
                .otherwise(F.lit("accepted")))
     return log.select(
-        "topic", "partition", "offset",
+        "topic", "partition", "offset", F.col("timestamp").alias("posted_at"),
         d["CreatedAt"].alias("created_at"), d["Id"].alias("id"), d["Text"].alias("text"),
         d["Lang"].alias("lang"), d["Retweet"].alias("retweet"),
         d["User"]["Id"].alias("user_id"), d["User"]["ScreenName"].alias("screen_name"),
@@ -74,8 +73,12 @@ def offline_translation(text: Column, lang: Column, target: str = ENGLISH) -> Co
 
 def accepted_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Original posts the job can process, with ``text`` translated offline."""
-    posts = post_outcomes(read_log(spark, tables_dir, "post_log")).where(F.col("outcome") == "accepted")
-    return posts.withColumn("text", offline_translation(F.col("text"), F.col("lang")))
+    return translated(post_outcomes(read_log(spark, tables_dir, "post_log")))
+
+
+def translated(posts: DataFrame) -> DataFrame:
+    """The accepted ones among decoded posts, in the target language."""
+    return posts.where(F.col("outcome") == "accepted").withColumn("text", offline_translation(F.col("text"), F.col("lang")))
 
 
 def placeholder_score(*parts: Column) -> Column:
@@ -119,7 +122,10 @@ def decode_posts(spark: SparkSession, tables_dir: str, output: str | None = None
 
 def post_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of posts the sentiment job cannot process, with a reason."""
-    posts = post_outcomes(read_log(spark, tables_dir, "post_log"))
+    return rejected(post_outcomes(read_log(spark, tables_dir, "post_log")))
+
+
+def rejected(posts: DataFrame) -> DataFrame:
     return (posts.where(F.col("outcome").isin("malformed", "null_retweet", "null_lang"))
             .select("partition", "offset", F.col("outcome").alias("reason")))
 
@@ -156,10 +162,12 @@ def entity_sentiment_offline(spark: SparkSession, tables_dir: str, output: str |
     The rows go to the sentiment log, keyed by coin with the seven fields as
     JSON; posts that cannot be processed are written to ``rejects``.
     """
-    found = offline_sentiment(entity_mentions(accepted_posts(spark, tables_dir)))
+    posts = kept(post_outcomes(read_log(spark, tables_dir, "post_log")), "post-outcomes")
+    place = ["partition", "offset", "position"]
+    found = offline_sentiment(entity_mentions(translated(posts)), (*place, "posted_at"))
     folder = output_folder(found, "entity-sentiment", output)
-    write_part(post_rejects(spark, tables_dir), folder, "rejects")
-    return publish(found, folder, "entity-sentiment", F.col("entity"))
+    write_part(rejected(posts), folder, "rejects")
+    return publish(found, folder, "entity-sentiment", F.col("entity"), at="posted_at", ties=place, extra=[*place, "posted_at"])
 
 
 def export_sentiment_avro(spark: SparkSession, tables_dir: str, schema_id: int = SENTIMENT_SCHEMA_ID) -> DataFrame:

@@ -44,8 +44,9 @@ def shipment(order, address):
 
 
 def publish_shipments(shipments: DataFrame, output: str | None = None) -> DataFrame:
-    """Write shipments to the shipments log keyed by customer."""
-    return publish(shipments, output_folder(shipments, "shipments", output), "shipments", F.col("customer"), F.col("shipment"))
+    """Write shipments to the shipments log, keyed by customer and in the order of the orders."""
+    return publish(shipments, output_folder(shipments, "shipments", output), "shipments", F.col("customer"), F.col("shipment"),
+                   "timestamp", ["partition", "offset"], ["timestamp"])
 
 
 def orders_with_address(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def orders_with_address(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shipping_asof(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Each order with the customer's address current when it was placed."""
     found = orders_with_address(spark, tables_dir).where(F.col("asof.address").isNotNull())
-    return publish_shipments(found.select("partition", "offset", "customer",
+    return publish_shipments(found.select("partition", "offset", "timestamp", "customer",
                                           shipment(F.col("order"), F.col("asof.address")).alias("shipment")), output)
 
 
@@ -79,7 +80,8 @@ def pending_shipments(spark: SparkSession, tables_dir: str, output: str | None =
                         shipment(F.col("order"), F.col("asof.address")).alias("shipment"))
     folder = output_folder(rows, "pending-shipments", output)
     rows = write_part(rows, folder, "orders")
-    publish(rows.where(F.col("shipment").isNotNull()), folder, "shipments", F.col("customer"), F.col("shipment"))
+    publish(rows.where(F.col("shipment").isNotNull()), folder, "shipments", F.col("customer"), F.col("shipment"), "released_at",
+            ["partition", "offset"])
     return rows
 
 
@@ -93,5 +95,5 @@ def address_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shipping_global(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Each order with the customer's final address from a replicated snapshot."""
     joined = lookup_join(orders(spark, tables_dir), address_snapshot(spark, tables_dir), "customer")
-    return publish_shipments(joined.select("partition", "offset", "customer",
+    return publish_shipments(joined.select("partition", "offset", "timestamp", "customer",
                                            shipment(F.col("order"), F.col("address")).alias("shipment")), output)

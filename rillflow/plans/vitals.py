@@ -27,12 +27,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillflow.functions.json import IS_OBJECT, decode_json
+from rillflow.functions.json import IS_OBJECT, decode_json, with_json
 from rillflow.functions.time import format_instant_millis, parse_instant, window_start, windowed_key_label
 from rillflow.operators.joins import interval_join
 from rillflow.operators.scan import offset_block, running
 from rillflow.sources.logs import distinct_records, key_text, read_log, read_table, value_text
-from rillflow.sources.outputs import output_folder, publish, write_part
+from rillflow.sources.outputs import kept, output_folder, publish, write_part
 
 WINDOW_MS = 60_000
 GRACE_MS = 5_000
@@ -54,8 +54,7 @@ def vital_outcomes(log: DataFrame, fields: dict) -> DataFrame:
     ``malformed`` (not a JSON object), ``bad_time`` (timestamp text that is not
     an ISO-8601 instant) or ``ok``.
     """
-    text = value_text()
-    d = decode_json(text, fields)
+    log, d = with_json(log, value_text(), fields), F.col("json")
     extra = [d[f].alias(f) for f in fields if f != "timestamp"]
     raw = d["timestamp"]
     outcome = (F.when(~d[IS_OBJECT], F.lit("malformed"))
@@ -72,7 +71,8 @@ def with_event_time(log: DataFrame, fields: dict, offset_block_size: int = 1 <<
     ``stream_time`` is the highest event time in the partition at offsets up
     to and including the record.
     """
-    ok = distinct_records(vital_outcomes(log, fields).where(F.col("outcome") == "ok").drop("outcome"))
+    # The running time reads the records twice, so they are decoded and stored first.
+    ok = kept(distinct_records(vital_outcomes(log, fields).where(F.col("outcome") == "ok").drop("outcome")), "vital-records")
     by = ["topic", "partition"]
     blk = offset_block(F.col("offset"), offset_block_size)
     before = running(ok, by, ["offset"], F.col("payload_time"), "max", blk, "__prior_max",
@@ -117,7 +117,7 @@ def pulse_windows(pulses: DataFrame) -> DataFrame:
 
 
 def window_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pulse_windows(timed_pulses(spark, tables_dir))
+    return pulse_windows(kept(timed_pulses(spark, tables_dir), "timed-pulses"))
 
 
 def high_windows(windows: DataFrame) -> DataFrame:
@@ -196,10 +196,10 @@ def publish_alerts(spark: SparkSession, tables_dir: str, output: str | None = No
     be read are written to ``rejects``.
     """
     temperature = F.struct(F.col("temp_timestamp").alias("timestamp"), "temperature", "unit").alias("body_temp")
-    found = alerts(spark, tables_dir).drop("fever_time").withColumn("json", F.to_json(F.struct("heart_rate", temperature)))
+    found = alerts(spark, tables_dir).withColumn("json", F.to_json(F.struct("heart_rate", temperature)))
     folder = output_folder(found, "vitals-alerts", output)
     write_part(vital_rejects(spark, tables_dir), folder, "rejects")
-    return publish(found, folder, "alerts", F.col("patient"), F.col("json"))
+    return publish(found, folder, "alerts", F.col("patient"), F.col("json"), "fever_time", ["temp_partition", "temp_offset", "window_start"], ["fever_time"])
 
 
 def vitals_alerts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

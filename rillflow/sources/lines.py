@@ -19,7 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.functions.json import IS_OBJECT, decode_json
+from rillflow.functions.json import IS_OBJECT, with_json
 from rillflow.sources.logs import read_if_written
 from rillflow.sources.outputs import output_folder, write_part
 
@@ -62,7 +62,7 @@ def json_line_outcomes(files: DataFrame, fields: dict = SCORE_LINE_FIELDS,
                        required: tuple[str, ...] = ("score", "player_id")) -> DataFrame:
     """Non-blank lines decoded as JSON, with ``outcome`` accepted or a reject reason."""
     lines = file_lines(latest_versions(files)).where(F.trim(F.col("line")) != "")
-    d = decode_json(F.col("line"), fields)
+    lines, d = with_json(lines, F.col("line"), fields), F.col("json")
     outcome = F.when(~d[IS_OBJECT], F.lit("malformed"))
     for f in required:
         outcome = outcome.when(d[f].isNull(), F.lit(f"null_{f}"))

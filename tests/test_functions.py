@@ -72,3 +72,21 @@ def test_framed_avro_round_trip(spark):
     schema_id, values = decode_framed(bytes(payload), [k for _, k in fields])
     assert schema_id == 1 and payload[:5] == b"\x00\x00\x00\x00\x01"
     assert tuple(values) == rows[0]
+
+
+def test_framed_avro_next_to_nulls(spark):
+    fields = [("id", "long"), ("s", "double")]
+    df = spark.createDataFrame([(2 ** 53 + 1, 0.5), (None, 0.5), (7, None)], "id long, s double").coalesce(1)
+    payloads = [r.p for r in df.select(framed_avro(fields, 1).alias("p")).collect()]
+    assert decode_framed(bytes(payloads[0]), ["long", "double"]) == (1, [2 ** 53 + 1, 0.5])
+    assert payloads[1:] == [None, None]
+
+
+def test_texts_are_parsed_once(spark):
+    from rillflow.functions.json import with_json
+
+    df = spark.createDataFrame([('{"score": "3", "user": "{\\"id\\": 4}"}',), ("{cut",), (None,)], "v string")
+    typed = with_json(df, F.col("v"), {"score": "double", "user": {"id": "bigint"}}).where("json._is_object AND json.score > 1")
+    assert [(r.json.score, r.json.user.id) for r in typed.collect()] == [(3.0, 4)]
+    plan = typed.select("json.score")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

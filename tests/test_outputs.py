@@ -140,3 +140,22 @@ def test_records_are_routed_copied_and_set_aside(spark, scratch):
     assert [r.offset for r in spark.read.parquet(os.path.join(output["long"], "rejects")).collect()] == [3]
     assert records.copy_stream(spark, scratch, output=output["copy"]).count() == 3
     assert {r.topic for r in spark.read.parquet(os.path.join(output["copy"], "log")).collect()} == {"order-copy"}
+
+
+def test_the_last_record_of_each_device_is_its_current_twin(spark, scratch):
+    """Made-up reports of 12 devices; small shuffle partitions are left as they are, so tasks finish in any order."""
+    pick = random.Random(9)
+    write_log(scratch, "turbine_log", [(pick.choice([REP, REP, DES]), i % 4, i, pick.randrange(5000), f"W{i % 12}",
+                                        _state("ON", pick.choice(["REPORTED", "DESIRED"]), float(pick.randrange(90)))) for i in range(400)])
+    output = os.path.join(scratch, "out")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = twins.device_twins(spark, scratch, output=output).count()
+        assert twins.device_twins(spark, scratch, output=output).count() == rows
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    log = spark.read.parquet(f"{output}/log")
+    assert log.count() == log.select("partition", "offset").distinct().count() == rows
+    sides = ["desired_timestamp", "desired_wind", "desired_power", "reported_timestamp", "reported_wind", "reported_power"]
+    last = log.groupBy("row.device_id").agg(F.max_by("row", "offset").alias("r")).select("device_id", *(f"r.{c}" for c in sides))
+    assert sorted(map(str, last.collect())) == sorted(map(str, twins.twin_snapshot(spark, scratch).select("device_id", *sides).collect()))
