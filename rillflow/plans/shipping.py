@@ -26,15 +26,21 @@ SEPARATOR = " send to "
 
 
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders_of(read_log(spark, tables_dir, "order_log"))
+
+
+def orders_of(log: DataFrame) -> DataFrame:
     """Orders with a customer key and a value: partition, offset, timestamp, customer, order."""
-    log = read_log(spark, tables_dir, "order_log")
     return (log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
             .select("partition", "offset", "timestamp", key_text().alias("customer"), value_text().alias("order")))
 
 
 def address_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Address changes; copied records may stay, as they change no latest address."""
-    log = read_table(spark, tables_dir, "address_log")
+    return updates_of(read_table(spark, tables_dir, "address_log"))
+
+
+def updates_of(log: DataFrame) -> DataFrame:
     return log.select(key_text().alias("customer"), "timestamp", F.col("partition").alias("a_partition"),
                       F.col("offset").alias("a_offset"), value_text().alias("address"))
 
@@ -49,10 +55,27 @@ def publish_shipments(shipments: DataFrame, output: str | None = None) -> DataFr
                    "timestamp", ["partition", "offset"], ["timestamp"])
 
 
-def orders_with_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+def with_address(placed: DataFrame, updates: DataFrame) -> DataFrame:
     """All orders; ``asof`` holds the customer's latest address row when the order was placed."""
-    return asof_lookup(orders(spark, tables_dir), address_updates(spark, tables_dir), "customer", "timestamp",
-                       ["partition", "offset"], ["a_partition", "a_offset"], ["address"])
+    updates = updates.withColumn("address_at", F.col("timestamp"))
+    return asof_lookup(placed, updates, "customer", "timestamp", ["partition", "offset"], ["a_partition", "a_offset"], ["address", "address_at"])
+
+
+def with_next_address(waiting: DataFrame, updates: DataFrame) -> DataFrame:
+    """Waiting orders; ``asof`` holds the first address that the customer has after the order, if any.
+
+    The first address after an order is the latest one before it when time
+    runs backwards, so the same lookup finds it.
+    """
+    later = updates.where(F.col("address").isNotNull()).select(
+        "customer", F.timestamp_micros(-F.unix_micros("timestamp")).alias("back"), "address", F.col("timestamp").alias("released_at"),
+        (-F.col("a_partition")).alias("a_partition"), (-F.col("a_offset")).alias("a_offset"))
+    waiting = waiting.withColumn("back", F.timestamp_micros(-F.unix_micros("timestamp") - 1))
+    return asof_lookup(waiting, later, "customer", "back", ["partition", "offset"], ["a_partition", "a_offset"], ["address", "released_at"]).drop("back")
+
+
+def orders_with_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return with_address(orders(spark, tables_dir), address_updates(spark, tables_dir))
 
 
 def shipping_asof(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -63,20 +86,12 @@ def shipping_asof(spark: SparkSession, tables_dir: str, output: str | None = Non
 
 
 def pending_shipments(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Orders placed without a current address, with the later address that released them, if any.
-
-    The first address after an order is the latest one before it when time
-    runs backwards, so the same lookup finds it.
-    """
+    """Orders placed without a current address, with the later address that released them, if any."""
     waiting = orders_with_address(spark, tables_dir).where(F.col("asof.address").isNull())
     reason = F.when(F.col("asof").isNull(), "unknown").otherwise("removed")
-    waiting = waiting.select("partition", "offset", "customer", F.col("timestamp").alias("ordered_at"), "order", reason.alias("reason"),
-                             F.timestamp_micros(-F.unix_micros("timestamp") - 1).alias("back"))
-    updates = address_updates(spark, tables_dir).where(F.col("address").isNotNull()).select(
-        "customer", F.timestamp_micros(-F.unix_micros("timestamp")).alias("back"), "address", F.col("timestamp").alias("released_at"),
-        (-F.col("a_partition")).alias("a_partition"), (-F.col("a_offset")).alias("a_offset"))
-    found = asof_lookup(waiting, updates, "customer", "back", ["partition", "offset"], ["a_partition", "a_offset"], ["address", "released_at"])
-    rows = found.select("partition", "offset", "customer", "ordered_at", "reason", "asof.released_at",
+    waiting = waiting.select("partition", "offset", "customer", "timestamp", "order", reason.alias("reason"))
+    found = with_next_address(waiting, address_updates(spark, tables_dir))
+    rows = found.select("partition", "offset", "customer", F.col("timestamp").alias("ordered_at"), "reason", "asof.released_at",
                         shipment(F.col("order"), F.col("asof.address")).alias("shipment"))
     folder = output_folder(rows, "pending-shipments", output)
     rows = write_part(rows, folder, "orders")
