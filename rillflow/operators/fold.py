@@ -5,14 +5,20 @@ key and order inside each partition, and handed to Python in Arrow batches.
 A fold keeps its state only while the key stays the same, so a task holds one
 key's state at a time, never a whole group in memory, and the Python worker
 is called once per batch rather than once per key.
+
+A fold whose states can be merged needs no key in one task:
+:func:`fold_in_parts` cuts the ordered records into parts of equal size,
+wherever that cuts a key, and merges the states of a key's parts in order.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -66,3 +72,36 @@ def fold_sorted(df: DataFrame, keys: list[str], order: list[str],
                 teardown(ctx)
 
     return sorted_by_key(df, keys, order).mapInPandas(run, schema)
+
+
+def fold_in_parts(df: DataFrame, keys: list[str], order: list[str], init: Callable[[], Any], step: Callable[[Any, dict], Any],
+                  merge: Callable[[Any, Any], Any], finish: Callable[[tuple, Any], list[tuple]], schema: T.StructType) -> DataFrame:
+    """Fold each key's records in ``order``, with a key's records spread over as many tasks as they fill.
+
+    ``step(state, record)`` adds a record to a state that started from
+    ``init()``; ``merge(earlier, later)`` joins the states of two neighbouring
+    stretches of records; ``finish(key, state)`` gives the output rows.
+    States are made of what JSON can hold.
+    """
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, held, state = TaskContext.get().partitionId(), None, None
+        for pdf in batches:
+            done = []
+            for record in pdf.to_dict("records"):
+                key = tuple(record[c] for c in keys)
+                if key != held:
+                    if held is not None:
+                        done.append((*held, part, json.dumps(state)))
+                    held, state = key, init()
+                state = step(state, record)
+            yield pd.DataFrame(done, columns=[*keys, "part", "state"])
+        if held is not None:
+            yield pd.DataFrame([(*held, part, json.dumps(state))], columns=[*keys, "part", "state"])
+
+    def join(state: Any, record: dict) -> tuple[Any, list[tuple]]:
+        later = json.loads(record["state"])
+        return (later if state is None else merge(state, later)), []
+
+    states = T.StructType([*(df.schema[c] for c in keys), T.StructField("part", T.IntegerType()), T.StructField("state", T.StringType())])
+    parts = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order).mapInPandas(fold, states)
+    return fold_sorted(parts, keys, ["part"], lambda key: None, join, schema, finish=finish)

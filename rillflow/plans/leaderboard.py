@@ -327,33 +327,29 @@ def fold_scores_by_player(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold each player's accepted scores in arrival order with a caller aggregator.
 
     The aggregator keeps the count, the total, the best score and the longest
-    run of consecutive improving scores, which depends on arrival order and so
-    cannot be a plain aggregate.  Output: one row per player.
+    run of rising scores.  The run depends on the order of arrival, so the
+    state also knows how a stretch of scores begins and ends, and two
+    stretches can be joined.  Output: one row per player.
     """
-    from rillflow.operators.fold import fold_sorted
     from pyspark.sql import types as T
+    from rillflow.operators.fold import fold_in_parts
 
-    scores = accepted_scores(read_table(spark, tables_dir, "score_log")).select(
-        "player_id", "timestamp", "partition", "offset", "score")
+    scores = accepted_scores(read_table(spark, tables_dir, "score_log")).select("player_id", *SEQ, "score")
     schema = T.StructType([T.StructField("player_id", T.LongType()), T.StructField("scores", T.LongType()),
                            T.StructField("total", T.DoubleType()), T.StructField("best", T.DoubleType()),
                            T.StructField("longest_rise", T.LongType())])
 
-    def init(_key):
-        return {"n": 0, "total": 0.0, "best": None, "last": None, "run": 0, "longest": 0}
+    def one(score: float) -> dict:
+        return {"n": 1, "total": score, "best": score, "first": score, "last": score, "front": 1, "back": 1, "longest": 1}
 
-    def step(st, rec):
-        s = float(rec["score"])
-        st["n"] += 1
-        st["total"] += s
-        st["best"] = s if st["best"] is None else max(st["best"], s)
-        st["run"] = st["run"] + 1 if st["last"] is not None and s > st["last"] else 1
-        st["longest"] = max(st["longest"], st["run"])
-        st["last"] = s
-        return st, []
+    def join(a: dict | None, b: dict) -> dict:
+        if a is None:
+            return b
+        rising = b["first"] > a["last"]
+        return {"n": a["n"] + b["n"], "total": a["total"] + b["total"], "best": max(a["best"], b["best"]), "first": a["first"], "last": b["last"],
+                "front": a["front"] + (b["front"] if rising and a["front"] == a["n"] else 0),
+                "back": b["back"] + (a["back"] if rising and b["back"] == b["n"] else 0),
+                "longest": max(a["longest"], b["longest"], a["back"] + b["front"] if rising else 0)}
 
-    def finish(key, st):
-        return [(key[0], st["n"], st["total"], st["best"], st["longest"])]
-
-    return fold_sorted(scores, ["player_id"], ["timestamp", "partition", "offset"], init, step, schema,
-                       finish=finish)
+    return fold_in_parts(scores, ["player_id"], SEQ, lambda: None, lambda state, record: join(state, one(float(record["score"]))), join,
+                         lambda key, state: [(key[0], state["n"], state["total"], state["best"], state["longest"])], schema)
