@@ -1,16 +1,17 @@
 """Language-model scores from a class-based bigram model.
 
-Words fall into a fixed number of units: the most frequent words are units of
-their own, all others share one by their last letters.  Exchange clustering
-moves units between classes as long as the likelihood of the class bigrams
-rises, so every word of the corpus has a learnt class without a lookup.  A
-text's probability is the product of class transitions, smoothed with class
-frequencies, and of word emissions, discounted so that each class keeps some
-probability for words it has never seen.
-
-All counts are taken over the whole training text.  Counts of the most
-frequent words travel with the scoring tasks; those of all other words are
-joined by word.
+Every word of the training text has a learnt class.  Exchange clustering runs
+in two parts.  The most frequent words are exchanged one by one between
+classes, as long as the likelihood of the class bigrams rises.  Then whole
+rounds over the vocabulary move every word to the class that fits the classes
+of its neighbours best; the profile of a word's neighbours is counted and
+shuffled by Spark, and classes are a stored table.  A text's probability is
+the product of class transitions, smoothed with class frequencies, and of word
+emissions, discounted so that each class keeps some probability for new words.
+
+Words that make up at least one ``CARRIED``-th of the text travel with the
+tasks, so there are at most that many.  They are the neighbours that profiles
+are made of.  All other words are joined by word when texts are scored.
 
 Defined results: null text has only its end; rows without an id are training
 text; repeated rows are counted and scored again; an empty table gives an
@@ -25,88 +26,129 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillflow.llm.arrays import running_hash, slices, span_hash, word_spans
+from rillflow.llm.arrays import running_hash, slices, span_hash, text_bytes, word_spans
 from rillflow.llm.storage import stored
 
 END = np.uint64(1)
-SINGLE, ENDINGS = 256, 256
+FIRST_WORDS = 512
 CLASSES = 48
+ROUNDS = 2
 CARRIED = 200_000
 DISCOUNT = 0.5
 TRANSITION_WEIGHT = 20.0
+# A profile entry is a neighbour's class in 7 bits, from 64 on for the word behind, below the bits of the word.
+ENTRY_BITS, BEHIND = 7, 64
+ENTRIES = 1 << ENTRY_BITS
+
+Batches = Iterator[pa.RecordBatch]
 
 
 class Tokens(NamedTuple):
-    """Hashes of words and text ends, the ending of each, and where texts begin."""
+    """Hashes of words and text ends, where texts begin, and the places of each token's neighbours.
+
+    The end of a text also stands before its first word.
+    """
 
     words: np.ndarray
-    endings: np.ndarray
     first: np.ndarray
+    before: np.ndarray
+    behind: np.ndarray
 
 
 def tokens_of(texts: pa.Array) -> Tokens:
     """Words of each text, each text closed by ``END``."""
     found = word_spans(texts)
-    sums = running_hash(found.data)
-    words = span_hash(sums, found.starts, found.ends)
-    endings = span_hash(sums, np.maximum(found.starts, found.ends - 3), found.ends) % np.uint64(ENDINGS)
-    return Tokens(np.insert(words, found.first[1:], END), np.insert(endings.astype(np.int32), found.first[1:], 0),
-                  found.first + np.arange(len(found.first)))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-        words, endings, counts = (np.concatenate(x) for x in zip(*parts))
-        order = np.argsort(words, kind="stable")
-        starts = np.flatnonzero(np.concatenate(([True], np.diff(words[order]) != 0)))
-        return words[order][starts], endings[order][starts], np.add.reduceat(counts[order], starts)
-
-    def batch(part: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(part[0].view(np.int64)), pa.array(part[1]), pa.array(part[2])], ["word", "ending", "n"])
-
-    parts: list[tuple[np.ndarray, ...]] = []
-    for rows in slices(batches):
-        found = tokens_of(rows.column("text"))
-        words, at, counts = np.unique(found.words, return_index=True, return_counts=True)
-        parts.append((words, found.endings[at], counts))
+    words = np.insert(span_hash(running_hash(found.data), found.starts, found.ends), found.first[1:], END)
+    first = found.first + np.arange(len(found.first))
+    before, behind = np.arange(len(words)) - 1, np.arange(len(words)) + 1
+    before[first[:-1]], behind[first[1:] - 1] = first[1:] - 1, first[:-1]
+    return Tokens(words, first, before, behind)
+
+
+class Known(NamedTuple):
+    """Words that tasks know, sorted by hash, with their classes (-1: none yet) and counts."""
+
+    words: np.ndarray
+    classes: np.ndarray
+    counts: np.ndarray
+
+    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Class and count of each word; -1 and 0 if it is not among them."""
+        if not len(self.words):
+            return np.full(len(words), -1), np.zeros(len(words), np.int64)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        same = self.words[at] == words
+        return np.where(same, self.classes[at], -1), np.where(same, self.counts[at], 0)
+
+
+def _known(rows: DataFrame) -> Known:
+    """At most ``CARRIED`` rows of word, class and n."""
+    found = rows.select("word", "class", "n").toPandas()
+    words = found["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return Known(words[order], found["class"].to_numpy(np.int64)[order], found["n"].to_numpy(np.int64)[order])
+
+
+def _counted(keys: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted distinct keys with their counts, given out whenever a million of them are held."""
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        every, counts = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(every, kind="stable")
+        starts = np.flatnonzero(np.concatenate(([True], np.diff(every[order]) != 0)))
+        return every[order][starts], np.add.reduceat(counts[order], starts)
+
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
+    for part in keys:
+        if len(part):
+            parts.append(np.unique(part, return_counts=True))
         if sum(len(p[0]) for p in parts) > 2_000_000:
-            parts = [merged(parts)]
+            parts = [merged()]
             if len(parts[0][0]) > 1_000_000:
-                yield batch(parts.pop())
+                yield parts.pop()
     if parts:
-        yield batch(merged(parts))
+        yield merged()
+
 
+def _count_words(batches: Batches) -> Batches:
+    for words, counts in _counted(tokens_of(rows.column("text")).words for rows in slices(batches)):
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
-def units_of(tokens: Tokens, single: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """The unit of each token; ``single`` holds the sorted words that are units of their own."""
-    at = np.minimum(np.searchsorted(single, tokens.words), len(single) - 1)
-    return np.where(single[at] == tokens.words, numbers[at], SINGLE + tokens.endings)
 
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Numbers as one binary value for each stretch between ``bounds``."""
+    offsets = (bounds * values.itemsize).astype(np.int64)
+    data = pa.py_buffer(np.ascontiguousarray(values))
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), data]).cast(pa.binary())
 
-def _before(units: np.ndarray, first: np.ndarray, end: int) -> np.ndarray:
-    """The unit before each token; texts begin after an end."""
-    before = np.concatenate(([end], units[:-1]))
-    before[first[:-1]] = end
-    return before
 
+def _step_rows(total: np.ndarray, names: list[str]) -> pa.RecordBatch:
+    steps = np.flatnonzero(total)
+    return pa.RecordBatch.from_arrays([pa.array(steps), pa.array(total[steps])], names)
 
-def _count_pairs(single: np.ndarray, numbers: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    size = SINGLE + ENDINGS
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_steps(known: Known, size: int) -> Callable[[Batches], Batches]:
+    """How often each of ``size`` classes follows each other one, among words that tasks know."""
+    def run(batches: Batches) -> Batches:
         total = np.zeros(size * size, np.int64)
         for rows in slices(batches):
             found = tokens_of(rows.column("text"))
-            units = units_of(found, single, numbers)
-            total += np.bincount(_before(units, found.first, 0) * size + units, minlength=size * size)
-        pairs = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
+            of = known.look_up(found.words)[0]
+            both = (of >= 0) & (of[found.before] >= 0)
+            total += np.bincount(of[found.before][both] * size + of[both], minlength=size * size)
+        yield _step_rows(total, ["step", "n"])
     return run
 
 
+def _matrix(steps: DataFrame, size: int) -> np.ndarray:
+    """Sums of ``n`` by ``step`` as a square matrix."""
+    total, found = np.zeros(size * size), steps.groupBy("step").agg(F.sum("n").alias("n")).toPandas()
+    total[found["step"].to_numpy(np.int64)] = found["n"]
+    return total.reshape(size, size)
+
+
 def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 12) -> np.ndarray:
     """The class of each unit, from the counts of neighbouring units.
 
@@ -154,83 +196,153 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 12
     return of
 
 
-class ClassModel(NamedTuple):
-    """What scoring tasks need: classes of units, log probabilities, and the counts of frequent words."""
+def _profiles(known: Known) -> Callable[[Batches], Batches]:
+    """Per word: how often words of each class stand before and behind it."""
+    def run(batches: Batches) -> Batches:
+        def entries() -> Iterator[np.ndarray]:
+            for rows in slices(batches):
+                found = tokens_of(rows.column("text"))
+                of = known.look_up(found.words)[0]
+                word = found.words & ~np.uint64(ENTRIES - 1)
+                sides = ((of[found.before], 0), (of[found.behind], BEHIND))
+                yield np.concatenate([word[side >= 0] | (side[side >= 0] + add).astype(np.uint64) for side, add in sides])
+
+        for keys, counts in _counted(entries()):
+            words = keys & ~np.uint64(ENTRIES - 1)
+            starts = np.flatnonzero(np.concatenate(([True], np.diff(words) != 0)))
+            values = (keys & np.uint64(ENTRIES - 1)) | (counts.astype(np.uint64) << np.uint64(ENTRY_BITS))
+            yield pa.RecordBatch.from_arrays([pa.array(words[starts].view(np.int64)), _packed(values, np.append(starts, len(keys)))],
+                                             ["stem", "profile"])
+    return run
 
-    single: np.ndarray
-    numbers: np.ndarray
-    classes: np.ndarray
-    transitions: np.ndarray
-    emission_base: np.ndarray
-    unseen: np.ndarray
-    carried: np.ndarray
-    counts: np.ndarray
-    tokens: int
-    kinds: int
-
-
-def fit(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model of a ``text`` column, and the stored counts of all its words."""
-    words = stored(texts.select("text").mapInArrow(_count_words, "word long, ending int, n long").groupBy("word").agg(
-        F.min("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
-    top = words.orderBy(F.desc("n"), "word").limit(CARRIED).toPandas()
-    hashes, counts = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    chosen = np.concatenate(([END], hashes[hashes != END][:SINGLE - 1])).astype(np.uint64)
-    order = np.argsort(chosen)
-    single, numbers = chosen[order], order
-    size = SINGLE + ENDINGS
-    pairs = np.zeros(size * size)
-    found = texts.select("text").mapInArrow(_count_pairs(single, numbers), "pair long, n long").groupBy("pair").sum("n").toPandas()
-    pairs[found["pair"]] = found["sum(n)"]
-    pairs = pairs.reshape(size, size)
-    of = exchange_classes(pairs)
-    member = np.eye(CLASSES)[of]
-    joint = member.T @ pairs @ member
-    kinds = np.zeros(size)
-    kinds[:len(chosen)] = 1
-    by_ending = words.groupBy("ending").count().toPandas()
-    np.add.at(kinds, SINGLE + by_ending["ending"].to_numpy(np.int64), by_ending["count"].to_numpy(float))
-    listed = top[top["word"].isin(chosen.view(np.int64))]
-    np.add.at(kinds, SINGLE + listed["ending"].to_numpy(np.int64), -1.0)
-    sizes, total = joint.sum(axis=0), joint.sum()
-    share = (sizes + 1) / (total + CLASSES)
-    transitions = np.log10((joint + TRANSITION_WEIGHT * share) / (joint.sum(axis=1, keepdims=True) + TRANSITION_WEIGHT))
-    order = np.argsort(hashes)
-    return ClassModel(single, numbers, of, transitions, np.log10(np.maximum(sizes, 1)), np.log10(DISCOUNT * np.maximum(member.T @ kinds, 1)),
-                      hashes[order], counts[order], int(total), words.count()), words
-
-
-def _score(model: ClassModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per document: what the carried counts give, and the words still to be looked up."""
-    rare = pa.list_(pa.struct([("word", pa.int64()), ("unseen", pa.float64())]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _choose(fit: np.ndarray, start: np.ndarray) -> Callable[[Batches], Batches]:
+    """The best class of each word, from its profiles in a row.
+
+    ``fit`` has the gain of a class for each profile entry, ``start`` what each class has without any.
+    """
+    def chosen(words: np.ndarray, profiles: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.argmax(profiles @ fit + start, axis=1).astype(np.int32))], ["stem", "class"])
+
+    def run(batches: Batches) -> Batches:
+        last, held = np.zeros(0, np.int64), np.zeros((0, ENTRIES))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            words = batch.column("stem").to_numpy()
+            data, bounds = text_bytes(batch.column("profile"))
+            entries, new = data.view(np.uint64), np.concatenate(([True], np.diff(words) != 0))
+            place = np.repeat(np.cumsum(new) - 1, np.diff(bounds) // 8) * ENTRIES + (entries & np.uint64(ENTRIES - 1)).astype(np.int64)
+            profiles = np.bincount(place, (entries >> np.uint64(ENTRY_BITS)).astype(float), new.sum() * ENTRIES).reshape(-1, ENTRIES)
+            words = words[new]
+            if len(last) and last[0] == words[0]:
+                profiles[0] += held[0]
+            elif len(last):
+                yield chosen(last, held)
+            if len(words) > 1:
+                yield chosen(words[:-1], profiles[:-1])
+            last, held = words[-1:], profiles[-1:].copy()
+        if len(last):
+            yield chosen(last, held)
+    return run
+
+
+def learn_classes(texts: DataFrame) -> DataFrame:
+    """Every word of a ``text`` column: ``word`` (its hash), ``n``, ``class``, and whether tasks carry it (``carried``)."""
+    texts = texts.select("text")
+    counts = stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    carried = (F.col("n") * CARRIED >= total) | (F.col("word") == int(END))
+    known = _known(counts.where(carried).withColumn("class", F.lit(-1)))
+    first = np.argsort(-known.counts, kind="stable")[:FIRST_WORDS]
+    numbers = known._replace(classes=np.full(len(known.words), -1))
+    numbers.classes[first] = np.arange(len(first))
+    pairs = _matrix(texts.mapInArrow(_count_steps(numbers, FIRST_WORDS), "step long, n long"), FIRST_WORDS)
+    known.classes[first] = exchange_classes(pairs)[:len(first)]
+    words = counts
+    for _ in range(ROUNDS):
+        joint = _matrix(texts.mapInArrow(_count_steps(known, CLASSES), "step long, n long"), CLASSES)
+        sizes = joint.sum(axis=0) + 1
+        # How much likelier two classes are neighbours than by chance.
+        bond = np.log((joint + sizes[:, None] * sizes / sizes.sum()) / (2 * sizes[:, None] * sizes / sizes.sum()))
+        fit = np.zeros((ENTRIES, CLASSES))
+        fit[:CLASSES], fit[BEHIND:BEHIND + CLASSES] = bond, bond.T
+        start = np.log(sizes / sizes.sum())
+        profiles = texts.mapInArrow(_profiles(known), "stem long, profile binary")
+        chosen = profiles.repartition("stem").sortWithinPartitions("stem").mapInArrow(_choose(fit, start), "stem long, class int")
+        stem = F.col("word").bitwiseAND(F.lit(-ENTRIES))
+        words = stored(counts.withColumn("stem", stem).join(chosen, "stem", "left").select(
+            "word", "n", F.coalesce("class", F.lit(int(np.argmax(start)))).alias("class"), carried.alias("carried")), "word-classes")
+        known = _known(words.where("carried"))
+    return words
+
+
+def _sequences(known: Known) -> Callable[[Batches], Batches]:
+    """Per document: steps between classes of known words, what their counts give, and the words still to be looked up."""
+    def run(batches: Batches) -> Batches:
         row = TaskContext.get().partitionId() << 36
         for rows in slices(batches):
             found = tokens_of(rows.column("text"))
-            units = units_of(found, model.single, model.numbers)
-            to = model.classes[units]
-            if len(model.carried):
-                at = np.minimum(np.searchsorted(model.carried, found.words), len(model.carried) - 1)
-                known = model.carried[at] == found.words
-                n = np.where(known, model.counts[at], 1)
-            else:
-                known, n = np.zeros(len(found.words), bool), np.ones(len(found.words))
-            starts = found.first[:-1]
-            score = (model.transitions[model.classes[_before(units, found.first, 0)], to] - model.emission_base[to]
-                     + np.where(known, np.log10(n - DISCOUNT), 0))
-            open_words = np.flatnonzero(~known)
-            values = pa.StructArray.from_arrays([pa.array(found.words[open_words].view(np.int64)), pa.array(model.unseen[to[open_words]])], ["word", "unseen"])
+            of, n = known.look_up(found.words)
+            before, behind, starts = of[found.before], of[found.behind], found.first[:-1]
+            both, rare = np.flatnonzero((of >= 0) & (before >= 0)), np.flatnonzero(of < 0)
+            steps = (before[both] * (CLASSES + 1) + of[both]).astype(np.uint16)
+            looked_up = pa.StructArray.from_arrays(
+                [pa.array(rare), pa.array(found.words[rare].view(np.int64)), pa.array(before[rare].astype(np.int32)), pa.array(behind[rare].astype(np.int32))],
+                ["place", "word", "before", "behind"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row + np.arange(rows.num_rows)), rows.column("doc_id"), rows.column("held_out"), pa.array(np.diff(found.first)),
-                 pa.array(np.add.reduceat(known.astype(np.int64), starts)), pa.array(np.add.reduceat(np.where(known, np.log10(n + 1), 0), starts)),
-                 pa.array(np.add.reduceat(score, starts)),
-                 pa.ListArray.from_arrays(pa.array(np.searchsorted(open_words, found.first).astype(np.int32)), values).cast(rare)],
-                ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
+                 pa.array(np.add.reduceat((n > 0).astype(np.int64), starts)), pa.array(np.add.reduceat(np.log10(n + 1), starts)),
+                 pa.array(np.add.reduceat(np.where(of >= 0, np.log10(np.maximum(n - DISCOUNT, DISCOUNT)), 0), starts)),
+                 _packed(steps, np.searchsorted(both, found.first)),
+                 pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, found.first).astype(np.int32)), looked_up)],
+                ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "emitted", "steps", "rare"])
             row += rows.num_rows
     return run
 
 
+SEQUENCES = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, emitted double, steps binary, "
+             "rare array<struct<place: long, word: long, before: int, behind: int>>")
+
+
+def _sum_of_steps(batches: Batches) -> Batches:
+    total = np.zeros((CLASSES + 1) ** 2, np.int64)
+    for batch in batches:
+        total += np.bincount(text_bytes(batch.column("steps"))[0].view(np.uint16), minlength=len(total))
+    yield _step_rows(total, ["step", "n"])
+
+
+def _step_scores(scores: np.ndarray) -> Callable[[Batches], Batches]:
+    """Replace the steps of each row by the sum of their ``scores``."""
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            data, bounds = text_bytes(batch.column("steps"))
+            sums = np.concatenate(([0.0], scores[data.view(np.uint16)]))
+            given = np.diff(bounds) > 0
+            total = np.zeros(batch.num_rows)
+            if given.any():
+                total[given] = np.add.reduceat(sums, bounds[:-1][given] // 2 + 1)
+            at = batch.schema.get_field_index("steps")
+            yield batch.set_column(at, "steps", pa.array(total))
+    return run
+
+
+def step_scores(joint: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """log10 probability of each class after each other one, with the share of one token of it.
+
+    ``joint`` counts the steps between classes, ``kinds`` the words of each.
+    The last row and column are new words: any class may give them, from what
+    the discounts of its words leave.
+    """
+    sizes = joint.sum(axis=0)
+    share = (sizes + 1) / (sizes.sum() + len(sizes))
+    steps = (joint + TRANSITION_WEIGHT * share) / (joint.sum(axis=1, keepdims=True) + TRANSITION_WEIGHT)
+    left = np.where(sizes > 0, DISCOUNT * kinds / np.maximum(sizes, 1), 1.0)
+    source = (kinds + 1 / len(kinds)) / (kinds.sum() + 1)
+    steps = np.vstack((steps, source @ steps))
+    return np.log10(np.column_stack((steps / np.maximum(sizes, 1), steps @ left)))
+
+
 def is_held_out(doc_id: Column) -> Column:
     """One document in seven, chosen by the checksum of its id, is kept from training."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
@@ -243,19 +355,39 @@ def score_documents(docs: DataFrame) -> DataFrame:
     add-one unigram model, ``perplexity`` the inverse geometric mean per token.
     """
     texts = docs.select(F.col("doc_id").cast("long"), is_held_out(F.col("doc_id")).alias("held_out"), "text")
-    model, words = fit(texts.where("NOT held_out"))
-    rows = stored(texts.mapInArrow(_score(model), "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, "
-                                                  "rare array<struct<word: long, unseen: double>>"), "scores")
-    looked_up = rows.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.unseen").join(words.select("word", "n"), "word", "left")
-    rest = looked_up.groupBy("row").agg(
-        F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_base"),
-        F.sum(F.when(F.col("n").isNull(), F.col("unseen")).otherwise(F.log10(F.col("n") - DISCOUNT))).alias("more_score"))
-    zero = F.lit(0.0)
-    whole = rows.drop("rare").join(rest, "row", "left").select(
+    return score_with(learn_classes(texts.where("NOT held_out")), texts)
+
+
+def score_with(words: DataFrame, texts: DataFrame) -> DataFrame:
+    """Score ``texts`` (``doc_id``, ``held_out``, ``text``) with the classes that :func:`learn_classes` gave for those not held out."""
+    new, size = F.lit(CLASSES), CLASSES + 1
+    rows = stored(texts.mapInArrow(_sequences(_known(words.where("carried"))), SEQUENCES), "class-sequences")
+    open_words = rows.select("row", "held_out", F.inline("rare")).join(words.select("word", "n", "class"), "word", "left")
+    # Where neighbours both had to be looked up, the step between them belongs to the later one.
+    earlier = F.lag("class").over(Window.partitionBy("row").orderBy("place"))
+    rare = stored(open_words.withColumn("class", F.coalesce("class", new)).withColumn("before", F.when(F.col("before") >= 0, F.col("before")).otherwise(
+        F.coalesce(earlier, new))).select("row", "held_out", "n", (F.col("before") * size + F.col("class")).alias("step"),
+                                          F.when(F.col("behind") >= 0, F.col("class") * size + F.col("behind")).alias("next_step")), "rare-words")
+    seen = rare.where("NOT held_out").select(F.explode(F.array("step", "next_step")).alias("step")).where("step IS NOT NULL")
+    steps = rows.where("NOT held_out").select("steps").mapInArrow(_sum_of_steps, "step long, n long").unionByName(
+        seen.groupBy(F.col("step").cast("long").alias("step")).agg(F.count(F.lit(1)).alias("n")))
+    joint, kinds = _matrix(steps, size)[:-1, :-1], np.zeros(CLASSES)
+    by_class = words.groupBy("class").count().toPandas()
+    kinds[by_class["class"].to_numpy(np.int64)] = by_class["count"]
+    scores = step_scores(joint, kinds)
+    tokens, zero = int(joint.sum()), F.lit(0.0)
+
+    listed = F.lit(scores.ravel().tolist())
+    emitted = F.when(F.col("n").isNotNull(), F.log10(F.col("n") - DISCOUNT)).otherwise(zero)
+    behind = F.coalesce(F.get(listed, F.col("next_step")), zero)
+    rest = rare.groupBy("row").agg(F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_base"),
+                                   F.sum(F.get(listed, F.col("step")) + behind + emitted).alias("more_score"))
+    summed = rows.drop("rare").mapInArrow(_step_scores(scores.ravel()), SEQUENCES.split(", rare")[0].replace("steps binary", "steps double"))
+    whole = summed.join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", zero) - F.col("n_tokens") * float(np.log10(model.tokens + model.kinds + 1))).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", zero)).alias("score"))
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("more_base", zero) - F.col("n_tokens") * float(np.log10(tokens + kinds.sum() + 1))).alias("base_score"),
+        (F.col("steps") + F.col("emitted") + F.coalesce("more_score", zero)).alias("score"))
     return whole.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
