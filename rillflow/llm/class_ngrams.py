@@ -287,9 +287,10 @@ def _sequences(known: Known) -> Callable[[Batches], Batches]:
             before, behind, starts = of[found.before], of[found.behind], found.first[:-1]
             both, rare = np.flatnonzero((of >= 0) & (before >= 0)), np.flatnonzero(of < 0)
             steps = (before[both] * (CLASSES + 1) + of[both]).astype(np.uint16)
-            looked_up = pa.StructArray.from_arrays(
-                [pa.array(rare), pa.array(found.words[rare].view(np.int64)), pa.array(before[rare].astype(np.int32)), pa.array(behind[rare].astype(np.int32))],
-                ["place", "word", "before", "behind"])
+            held_out = np.repeat(rows.column("held_out").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(found.first))
+            # One number keeps the rows small that are shuffled twice: place, classes before and behind, held out.
+            spots = (((rare << 6 | before[rare] + 1) << 6) | behind[rare] + 1) << 1 | held_out[rare]
+            looked_up = pa.StructArray.from_arrays([pa.array(spots), pa.array(found.words[rare].view(np.int64))], ["spot", "word"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row + np.arange(rows.num_rows)), rows.column("doc_id"), rows.column("held_out"), pa.array(np.diff(found.first)),
                  pa.array(np.add.reduceat((n > 0).astype(np.int64), starts)), pa.array(np.add.reduceat(np.log10(n + 1), starts)),
@@ -302,7 +303,7 @@ def _sequences(known: Known) -> Callable[[Batches], Batches]:
 
 
 SEQUENCES = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, emitted double, steps binary, "
-             "rare array<struct<place: long, word: long, before: int, behind: int>>")
+             "rare array<struct<spot: long, word: long>>")
 
 
 def _sum_of_steps(batches: Batches) -> Batches:
@@ -362,12 +363,15 @@ def score_with(words: DataFrame, texts: DataFrame) -> DataFrame:
     """Score ``texts`` (``doc_id``, ``held_out``, ``text``) with the classes that :func:`learn_classes` gave for those not held out."""
     new, size = F.lit(CLASSES), CLASSES + 1
     rows = stored(texts.mapInArrow(_sequences(_known(words.where("carried"))), SEQUENCES), "class-sequences")
-    open_words = rows.select("row", "held_out", F.inline("rare")).join(words.select("word", "n", "class"), "word", "left")
+    looked_up = rows.select("row", F.inline("rare")).join(words.select("word", "n", "class"), "word", "left").select(
+        "row", "spot", "n", F.coalesce("class", new).alias("class"))
+    spot = F.col("spot")
+    before, behind = F.shiftright(spot, 7).bitwiseAND(63) - 1, F.shiftright(spot, 1).bitwiseAND(63) - 1
     # Where neighbours both had to be looked up, the step between them belongs to the later one.
-    earlier = F.lag("class").over(Window.partitionBy("row").orderBy("place"))
-    rare = stored(open_words.withColumn("class", F.coalesce("class", new)).withColumn("before", F.when(F.col("before") >= 0, F.col("before")).otherwise(
-        F.coalesce(earlier, new))).select("row", "held_out", "n", (F.col("before") * size + F.col("class")).alias("step"),
-                                          F.when(F.col("behind") >= 0, F.col("class") * size + F.col("behind")).alias("next_step")), "rare-words")
+    earlier = F.coalesce(F.lag("class").over(Window.partitionBy("row").orderBy("spot")), new)
+    rare = stored(looked_up.select(
+        "row", (spot.bitwiseAND(1) == 1).alias("held_out"), "n", (F.when(before >= 0, before).otherwise(earlier) * size + F.col("class")).cast("int").alias("step"),
+        F.when(behind >= 0, F.col("class") * size + behind).cast("int").alias("next_step")), "rare-words")
     seen = rare.where("NOT held_out").select(F.explode(F.array("step", "next_step")).alias("step")).where("step IS NOT NULL")
     steps = rows.where("NOT held_out").select("steps").mapInArrow(_sum_of_steps, "step long, n long").unionByName(
         seen.groupBy(F.col("step").cast("long").alias("step")).agg(F.count(F.lit(1)).alias("n")))
