@@ -363,8 +363,9 @@ def score_with(words: DataFrame, texts: DataFrame) -> DataFrame:
     """Score ``texts`` (``doc_id``, ``held_out``, ``text``) with the classes that :func:`learn_classes` gave for those not held out."""
     new, size = F.lit(CLASSES), CLASSES + 1
     rows = stored(texts.mapInArrow(_sequences(_known(words.where("carried"))), SEQUENCES), "class-sequences")
-    looked_up = rows.select("row", F.inline("rare")).join(words.select("word", "n", "class"), "word", "left").select(
-        "row", "spot", "n", F.coalesce("class", new).alias("class"))
+    # Stored on the way, so that the shuffles by word are gone before those by text begin.
+    looked_up = stored(rows.select("row", F.inline("rare")).join(words.select("word", "n", "class"), "word", "left").select(
+        "row", "spot", "n", F.coalesce("class", new).alias("class")), "looked-up-words")
     spot = F.col("spot")
     before, behind = F.shiftright(spot, 7).bitwiseAND(63) - 1, F.shiftright(spot, 1).bitwiseAND(63) - 1
     # Where neighbours both had to be looked up, the step between them belongs to the later one.
