@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.json import IS_OBJECT, with_json
@@ -24,13 +24,22 @@ from rillflow.sources.logs import read_if_written
 from rillflow.sources.outputs import output_folder, write_part
 
 
-def file_lines(files: DataFrame, content: str = "content") -> DataFrame:
-    """One row per complete line: the file's other columns, ``position`` and ``line``."""
+def line_count(content: str = "content") -> Column:
+    """Number of complete lines of a text."""
+    return F.size(F.split(F.col(content), "\n", -1)) - 1
+
+
+def file_lines(files: DataFrame, content: str = "content", after: str | None = None) -> DataFrame:
+    """One row per complete line: the file's other columns, ``position`` and ``line``.
+
+    ``after`` names a column with the position already read; only lines beyond it are taken.
+    """
     parts = F.split(F.col(content), "\n", -1)
-    complete = F.slice(parts, 1, F.size(parts) - 1)
+    read = F.lit(0) if after is None else F.col(after).cast("int")
+    complete = F.slice(parts, read + 1, F.greatest(F.size(parts) - 1 - read, F.lit(0)))
     others = [c for c in files.columns if c != content]
     exploded = files.select(*others, F.posexplode(complete).alias("__pos", "__line"))
-    return exploded.select(*others, (F.col("__pos") + 1).cast("bigint").alias("position"),
+    return exploded.select(*others, (F.col("__pos") + 1 + read).cast("bigint").alias("position"),
                            F.regexp_replace(F.col("__line"), r"\r\z", "").alias("line"))
 
 
@@ -60,14 +69,19 @@ SCORE_LINE_FIELDS = {"score": "double", "product_id": "bigint", "player_id": "bi
 
 def json_line_outcomes(files: DataFrame, fields: dict = SCORE_LINE_FIELDS,
                        required: tuple[str, ...] = ("score", "player_id")) -> DataFrame:
-    """Non-blank lines decoded as JSON, with ``outcome`` accepted or a reject reason."""
-    lines = file_lines(latest_versions(files)).where(F.trim(F.col("line")) != "")
-    lines, d = with_json(lines, F.col("line"), fields), F.col("json")
+    """Non-blank lines of each file's latest version decoded as JSON, with ``outcome`` accepted or a reject reason."""
+    return line_outcomes(file_lines(latest_versions(files)), fields, required)
+
+
+def line_outcomes(lines: DataFrame, fields: dict = SCORE_LINE_FIELDS, required: tuple[str, ...] = ("score", "player_id")) -> DataFrame:
+    """Non-blank lines decoded as JSON, beside their other columns."""
+    others = [c for c in lines.columns if c != "line"]
+    lines, d = with_json(lines.where(F.trim(F.col("line")) != ""), F.col("line"), fields), F.col("json")
     outcome = F.when(~d[IS_OBJECT], F.lit("malformed"))
     for f in required:
         outcome = outcome.when(d[f].isNull(), F.lit(f"null_{f}"))
     outcome = outcome.otherwise(F.lit("accepted"))
-    return lines.select("file_name", "position", *[d[f].alias(f) for f in fields], outcome.alias("outcome"))
+    return lines.select(*others, *[d[f].alias(f) for f in fields], outcome.alias("outcome"))
 
 
 def ingest_new_lines(spark: SparkSession, files: DataFrame, state_dir: str, run_id: int) -> DataFrame:
