@@ -271,9 +271,14 @@ def leaderboard_daily_loads(spark: SparkSession, tables_dir: str, output: str |
     return _board_entries(boards, "day", "product_id", last=["changed"])
 
 
-def board_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _looked_up(spark: SparkSession, tables_dir: str, table: str | None) -> DataFrame:
+    """Boards of the stored table at ``table``, as :func:`leaderboard_boards` writes it, or worked out from the logs."""
+    return spark.read.parquet(table) if table else board_rows(spark, tables_dir)
+
+
+def board_all(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Every game key with its whole board as one best-first list."""
-    return board_list(board_rows(spark, tables_dir), ["product_key"], "rank", ENTRY)
+    return board_list(_looked_up(spark, tables_dir, table), ["product_key"], "rank", ENTRY)
 
 
 def _board_entries(rows: DataFrame, *first: str, last: list[str] | None = None) -> DataFrame:
@@ -292,31 +297,31 @@ def boards_in_key_range(boards: DataFrame, low: str, high: str) -> DataFrame:
     return _board_entries(boards.where((k >= F.lit(low)) & (k <= F.lit(high))))
 
 
-def board_for_product(spark: SparkSession, tables_dir: str, key: str = "1004") -> DataFrame:
+def board_for_product(spark: SparkSession, tables_dir: str, key: str = "1004", table: str | None = None) -> DataFrame:
     """The board of one game key, or nothing when the key has no board."""
-    return board_for_key(board_rows(spark, tables_dir), key)
+    return board_for_key(_looked_up(spark, tables_dir, table), key)
 
 
-def board_key_range(spark: SparkSession, tables_dir: str, low: str = "1010", high: str = "1100") -> DataFrame:
+def board_key_range(spark: SparkSession, tables_dir: str, low: str = "1010", high: str = "1100", table: str | None = None) -> DataFrame:
     """Boards of all game keys inside an inclusive text range."""
-    return boards_in_key_range(board_rows(spark, tables_dir), low, high)
+    return boards_in_key_range(_looked_up(spark, tables_dir, table), low, high)
 
 
-def board_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def board_key_count(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Exact number of game keys holding a board."""
-    keys = board_rows(spark, tables_dir).where(F.col("rank") == 1)
+    keys = _looked_up(spark, tables_dir, table).where(F.col("rank") == 1)
     return keys.agg(F.count(F.lit(1)).alias("keys"))
 
 
-def board_key_count_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def board_key_count_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01, table: str | None = None) -> DataFrame:
     """Approximate number of keys with a board (HyperLogLog++, 1% relative deviation)."""
-    keys = board_rows(spark, tables_dir).where(F.col("rank") == 1)
+    keys = _looked_up(spark, tables_dir, table).where(F.col("rank") == 1)
     return keys.agg(F.approx_count_distinct("product_key", rsd).cast("bigint").alias("approx_keys"))
 
 
-def board_key_count_by_shard(spark: SparkSession, tables_dir: str, shards: int = 4) -> DataFrame:
+def board_key_count_by_shard(spark: SparkSession, tables_dir: str, shards: int = 4, table: str | None = None) -> DataFrame:
     """Board keys per shard when keys are routed by the producer key hash."""
-    keys = board_rows(spark, tables_dir).where(F.col("rank") == 1)
+    keys = _looked_up(spark, tables_dir, table).where(F.col("rank") == 1)
     return (keys.withColumn("shard", key_hash_partition(F.encode("product_key", "UTF-8"), shards))
             .groupBy("shard").agg(F.count(F.lit(1)).alias("keys")))
 

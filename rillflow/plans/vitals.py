@@ -33,6 +33,7 @@ from rillflow.operators.joins import interval_join
 from rillflow.operators.scan import offset_block, running
 from rillflow.sources.logs import distinct_records, key_text, read_log, read_table, value_text
 from rillflow.sources.outputs import kept, output_folder, publish, write_part
+from rillflow.streaming.common import read_by_day, upsert_by_day
 
 WINDOW_MS = 60_000
 GRACE_MS = 5_000
@@ -41,6 +42,7 @@ FEVER_ABOVE = 100.4
 JOIN_BAND_MS = 60_000
 
 PULSE_FIELDS = {"timestamp": "string"}
+WINDOW_COLUMNS = ["patient", "window_start", "window_end", "pulse_count", "last_pulse_at"]
 TEMP_FIELDS = {"timestamp": "string", "temperature": "double", "unit": "string"}
 
 
@@ -120,6 +122,11 @@ def window_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pulse_windows(kept(timed_pulses(spark, tables_dir), "timed-pulses"))
 
 
+def _looked_up(spark: SparkSession, tables_dir: str, table: str | None) -> DataFrame:
+    """Windows of the stored table at ``table``, or worked out from the log."""
+    return stored_windows(spark, table) if table else window_store(spark, tables_dir)
+
+
 def high_windows(windows: DataFrame) -> DataFrame:
     return windows.where(F.col("closed") & (F.col("pulse_count") >= HIGH_PULSE_COUNT))
 
@@ -168,13 +175,37 @@ def fever_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fevers(spark, tables_dir).select("partition", "offset", "patient", "event_time", "temperature", "unit")
 
 
-def vitals_window_store(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Per-patient minute pulse counts, open windows included, written as the table ``windows``.
+def upsert_windows(windows: DataFrame, table_dir: str, load: int) -> None:
+    """Bring a stored window table up to date: only days with new or changed windows are written.
 
-    The table has one row per (patient, window_start).
+    Loads count upwards from 0, and a load that is repeated replaces itself.
     """
-    windows = window_store(spark, tables_dir).select("patient", "window_start", "window_end", "pulse_count", "last_pulse_at")
-    return write_part(windows, output_folder(windows, "vitals-windows", output), "windows")
+    windows = windows.select(*WINDOW_COLUMNS)
+    if load:
+        stored = stored_windows(windows.sparkSession, table_dir, before=load)
+        windows = windows.join(stored, WINDOW_COLUMNS, "left_anti")
+    # Stored first, as the upsert reads the changes more than once.
+    changes = kept(windows.withColumn("day", F.to_date("window_start")), "changed-windows")
+    upsert_by_day(changes, table_dir, ["patient", "window_start"], load)
+
+
+def stored_windows(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+    """Current rows of a stored window table, or those before a load."""
+    schema = "patient string, window_start timestamp, window_end timestamp, pulse_count bigint, last_pulse_at timestamp, version int, day date"
+    return read_by_day(spark, table_dir, before, schema).select(*WINDOW_COLUMNS)
+
+
+def vitals_window_store(spark: SparkSession, tables_dir: str, output: str | None = None, load: int = 0) -> DataFrame:
+    """Per-patient minute pulse counts, open windows included, upserted into the stored table ``windows``.
+
+    The table has one row per (patient, window_start).  As the log grows, call
+    it again with the same folder and the next ``load``; the window queries
+    read the table if they are given its path.
+    """
+    windows = window_store(spark, tables_dir)
+    table = f"{output_folder(windows, 'vitals-windows', output)}/windows"
+    upsert_windows(windows, table, load)
+    return stored_windows(spark, table)
 
 
 def final_pulse_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,26 +284,26 @@ def window_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
                     windowed_key_label(F.col("patient"), F.col("start_ms"), F.col("end_ms")).alias("label"))
 
 
-def windows_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+def windows_all(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Every stored window count keyed by its text label, open windows included."""
-    w = _labelled(window_store(spark, tables_dir))
+    w = _labelled(_looked_up(spark, tables_dir, table))
     return w.select(windowed_key_label(F.col("patient"), F.col("start_ms"), F.col("end_ms")).alias("window_label"),
                     "pulse_count")
 
 
 def windows_in_range(spark: SparkSession, tables_dir: str, start_from: int = 1738713600000,
-                     start_to: int = 1738756800000) -> DataFrame:
+                     start_to: int = 1738756800000, table: str | None = None) -> DataFrame:
     """Stored windows whose start lies in [from, to] (epoch ms), times as instant text."""
-    w = _labelled(window_store(spark, tables_dir))
+    w = _labelled(_looked_up(spark, tables_dir, table))
     w = w.where((F.col("start_ms") >= F.lit(start_from)) & (F.col("start_ms") <= F.lit(start_to)))
     return w.select(F.col("patient").alias("key"), format_instant_millis(F.col("start_ms")).alias("start"),
                     format_instant_millis(F.col("end_ms")).alias("end"), F.col("pulse_count").alias("count"))
 
 
 def windows_for_patient(spark: SparkSession, tables_dir: str, patient: str = "MRN000000011",
-                        start_from: int = 1738540800000, start_to: int = 1739750400000) -> DataFrame:
+                        start_from: int = 1738540800000, start_to: int = 1739750400000, table: str | None = None) -> DataFrame:
     """One patient's stored windows over a time range: start as instant text and count."""
-    w = _labelled(window_store(spark, tables_dir))
+    w = _labelled(_looked_up(spark, tables_dir, table))
     w = w.where((F.col("patient") == F.lit(patient)) & (F.col("start_ms") >= F.lit(start_from))
                 & (F.col("start_ms") <= F.lit(start_to)))
     return w.select(format_instant_millis(F.col("start_ms")).alias("timestamp"), F.col("pulse_count").alias("count"))
