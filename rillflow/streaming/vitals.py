@@ -25,7 +25,7 @@ from rillflow.plans.vitals import FEVER_ABOVE, GRACE_MS, HIGH_PULSE_COUNT, JOIN_
     WINDOW_MS, vital_outcomes
 from rillflow.session import work_dir
 from rillflow.sources.logs import read_if_written
-from rillflow.streaming.common import read_log_stream, run_available, write_batch
+from rillflow.streaming.common import read_log_stream, run_available, write_observed
 
 
 def _timed(stream: DataFrame, fields: dict) -> DataFrame:
@@ -61,9 +61,15 @@ def alert_stream(spark: SparkSession, tables_dir: str, join_grace: str = "10 sec
 
 def start_alert_stream(spark: SparkSession, tables_dir: str, state_dir: str,
                        max_files_per_trigger: int | None = None) -> None:
-    out = os.path.join(state_dir, "alerts")
+    """Run the alerts over everything available, then stop.
+
+    Alerts go to ``state_dir/alerts``; ``state_dir/metrics`` has the number of
+    alerts of each batch and their highest heart rate.
+    """
+    out, metrics = (os.path.join(state_dir, part) for part in ("alerts", "metrics"))
+    figures = {"alerts": F.count(F.lit(1)), "max_heart_rate": F.max("heart_rate")}
     run_available(alert_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
-                  .writeStream.outputMode("append").foreachBatch(lambda df, bid: write_batch(df, out, bid)),
+                  .writeStream.outputMode("append").foreachBatch(lambda df, bid: write_observed(df, out, metrics, bid, figures)),
                   os.path.join(state_dir, "checkpoints", "alerts"))
 
 
