@@ -180,13 +180,12 @@ def upsert_windows(windows: DataFrame, table_dir: str, load: int) -> None:
 
     Loads count upwards from 0, and a load that is repeated replaces itself.
     """
-    windows = windows.select(*WINDOW_COLUMNS)
+    windows = windows.select(*WINDOW_COLUMNS, F.to_date("window_start").alias("day"))
     if load:
         stored = stored_windows(windows.sparkSession, table_dir, before=load)
-        windows = windows.join(stored, WINDOW_COLUMNS, "left_anti")
-    # Stored first, as the upsert reads the changes more than once.
-    changes = kept(windows.withColumn("day", F.to_date("window_start")), "changed-windows")
-    upsert_by_day(changes, table_dir, ["patient", "window_start"], load)
+        # Kept, as the upsert reads the changes more than once.
+        windows = kept(windows.join(stored, WINDOW_COLUMNS, "left_anti"), "changed-windows")
+    upsert_by_day(windows, table_dir, ["patient", "window_start"], load)
 
 
 def stored_windows(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
