@@ -21,7 +21,7 @@ from rillflow.plans.leaderboard import BOARD_SIZE, ENTRY, enrich
 from rillflow.session import work_dir
 from rillflow.sources.lines import file_lines, line_count, line_outcomes
 from rillflow.sources.logs import read_table
-from rillflow.streaming.common import merge_batch, read_upserted, run_available, write_batch
+from rillflow.streaming.common import merge_batch, read_log_stream, read_upserted, run_available, write_batch
 
 FILES = "file_name string, version int, modified_at timestamp, content string"
 LINE_ORDER = ["timestamp", "file_name", "position"]
@@ -74,10 +74,7 @@ def start_file_boards(spark: SparkSession, tables_dir: str, files_dir: str, stat
         merge_batch(enrich(scores, players, products), top_scores, boards, ["product_key"], batch_id)
         write_batch(counts.groupBy("file_name").agg(F.max(F.greatest("lines", "before")).alias("reached")), positions, batch_id)
 
-    reader = spark.readStream.schema(FILES).option("pathGlobFilter", "source_files*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.parquet(files_dir).where(F.col("file_name").contains(name_part))
+    files = read_log_stream(spark, files_dir, "source_files", max_files_per_trigger, schema=FILES).where(F.col("file_name").contains(name_part))
     run_available(files.writeStream.foreachBatch(take_in), os.path.join(state_dir, "checkpoint"))
 
 

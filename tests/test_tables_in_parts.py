@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from rillflow.streaming import board_changelog, sentiment, twins
+from rillflow.streaming import board_changelog, file_boards, sentiment, twins
 from tests.logs import iso, write_files, write_log
 
 
@@ -36,7 +36,8 @@ def write_parts(folder: str) -> None:
 @pytest.mark.parametrize("job, rows", [
     (board_changelog.board_changelog_stream, 3),
     (twins.device_twins_stream, 2),
-    (sentiment.entity_sentiment_stream, 2)])
+    (sentiment.entity_sentiment_stream, 2),
+    (file_boards.file_boards_stream, 2)])
 def test_part_files_are_read(spark, scratch, job, rows):
     write_parts(scratch)
     assert job(spark, scratch).count() == rows
