@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from rillflow.streaming import board_changelog, file_boards, leaderboard, sentiment, shipping, twins
+from rillflow.streaming import board_changelog, file_boards, leaderboard, pulse_minutes, sentiment, shipping, twins
 from tests.logs import iso, write_files, write_log
 
 
@@ -39,7 +39,8 @@ def write_parts(folder: str) -> None:
     (sentiment.entity_sentiment_stream, 2),
     (file_boards.file_boards_stream, 2),
     (leaderboard.leaderboard_stream, 2),
-    (shipping.order_fulfilment_stream, 2)])
+    (shipping.order_fulfilment_stream, 2),
+    (pulse_minutes.pulse_minutes_stream, 2)])
 def test_part_files_are_read(spark, scratch, job, rows):
     write_parts(scratch)
     assert job(spark, scratch).count() == rows
