@@ -40,7 +40,8 @@ def write_parts(folder: str) -> None:
     (file_boards.file_boards_stream, 2),
     (leaderboard.leaderboard_stream, 2),
     (shipping.order_fulfilment_stream, 2),
-    (pulse_minutes.pulse_minutes_stream, 2)])
+    (pulse_minutes.pulse_minutes_stream, 2),
+    (shipping.shipping_asof_stream, 2)])
 def test_part_files_are_read(spark, scratch, job, rows):
     write_parts(scratch)
     assert job(spark, scratch).count() == rows
