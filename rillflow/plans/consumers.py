@@ -53,23 +53,28 @@ LOGS = ["score_log", "player_log", "product_log", "pulse_log", "body_temp_log",
 def log_health(log: DataFrame) -> DataFrame:
     """Copies, gaps, re-sent, late and empty records of each (topic, partition).
 
-    Keys and values are compared by their SHA-256, so payloads are not
+    Key and value are compared by one SHA-256 of both, so payloads are not
     shuffled.  A record is late when an earlier offset has a later time.
     """
     by = ["topic", "partition"]
+    # The length of the key keeps apart what belongs to key and value.
+    sizes = F.concat_ws(",", F.coalesce(F.length("key").cast("string"), F.lit("-")), F.coalesce(F.length("value").cast("string"), F.lit("-")))
+    empty = F.lit("").cast("binary")
+    content = F.concat(F.concat(sizes, F.lit(":")).cast("binary"), F.coalesce("key", empty), F.coalesce("value", empty))
     records = log.groupBy(*COORDINATES).agg(
-        F.count("*").alias("rows"), F.first("timestamp").alias("timestamp"),
-        F.first(F.sha2("key", 256)).alias("key_digest"), F.first(F.sha2("value", 256)).alias("value_digest"))
+        F.count("*").alias("rows"), F.first(F.struct(
+            "timestamp", F.col("key").isNull().alias("no_key"), F.col("value").isNull().alias("no_value"),
+            F.unhex(F.sha2(content, 256)).alias("digest"))).alias("record")).select(*COORDINATES, "rows", "record.*")
     records = write_part(records, output_folder(log, "log-health", None), "records")
     times = running(records, by, ["offset"], F.col("timestamp"), "max", offset_block(F.col("offset")), "latest", include_current=False)
     lateness = F.when(F.col("timestamp") < F.col("latest"), F.unix_micros("latest") - F.unix_micros("timestamp"))
     first, last, n = F.min("offset"), F.max("offset"), F.count("*")
     report = times.groupBy(*by).agg(
         n.alias("records"), (F.sum("rows") - n).alias("copies"), first.alias("first_offset"), last.alias("last_offset"),
-        (last - first + 1 - n).alias("missing_offsets"), F.count_if(F.col("key_digest").isNull()).alias("null_keys"),
-        F.count_if(F.col("value_digest").isNull()).alias("null_values"), F.count(lateness).alias("late"),
+        (last - first + 1 - n).alias("missing_offsets"), F.count_if("no_key").alias("null_keys"),
+        F.count_if("no_value").alias("null_values"), F.count(lateness).alias("late"),
         F.floor(F.coalesce(F.max(lateness), F.lit(0)) / 1000).alias("max_lateness_ms"))
-    sent = records.groupBy(*by, "timestamp", "key_digest", "value_digest").agg((F.count("*") - 1).alias("again"))
+    sent = records.groupBy(*by, "timestamp", "digest").agg((F.count("*") - 1).alias("again"))
     resent = sent.groupBy(*by).agg(F.sum("again").alias("resent"))
     return report.join(resent, by).select(*by, "records", "copies", "first_offset", "last_offset", "missing_offsets", "null_keys",
                                           "null_values", "resent", "late", "max_lateness_ms")

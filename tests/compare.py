@@ -58,3 +58,14 @@ def assert_same(df, con, sql: str) -> None:
     assert not missing and not extra, (
         f"{sum(missing.values())} missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}")
+
+
+def shuffles(df) -> int:
+    """How often the plan of ``df`` deals rows out by key, if no table is small enough to broadcast."""
+    conf, name = df.sparkSession.conf, "spark.sql.autoBroadcastJoinThreshold"
+    before = conf.get(name)
+    conf.set(name, "-1")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    finally:
+        conf.set(name, before)

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rillflow.operators.scan import running
+from tests.compare import shuffles
 
 
 def _data(spark, n=400, seed=7):
@@ -38,3 +39,9 @@ def test_running_max_last_and_count_match_brute_force(spark):
     a = Counter(tuple(r) for r in got.select(*cols).collect())
     b = Counter(tuple(r) for r in want.select(*cols).collect())
     assert a == b
+
+
+def test_rows_are_shuffled_once(spark):
+    got = running(_data(spark), ["k"], ["seq"], F.col("v"), "max", F.floor(F.col("seq") / 23), "m")
+    # The rows, the summaries of blocks by block and by key, and the carried values.
+    assert shuffles(got) == 4
