@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.operators.scan import running, time_block
+from rillflow.operators.scan import running, running_values, time_block
 from rillflow.operators.topk import normalized_score
 from rillflow.plans.leaderboard import SEQ, enriched_scores
 from rillflow.sources.outputs import kept
@@ -20,10 +20,10 @@ def progress_of(scores: DataFrame) -> DataFrame:
     ``longest_climb`` the scores of the longest run in which each beats the
     one before it.  Null ids are values like any other.
     """
-    block, score, place = time_block(F.col("timestamp")), F.col("score"), F.col("place")
-    ordered = running(scores.withColumn("score", normalized_score(score)), CAREER, SEQ, None, "count", block, "place")
-    ordered = running(ordered, CAREER, SEQ, score, "max", block, "best_before", include_current=False)
-    ordered = running(ordered, CAREER, SEQ, score, "last", block, "before", include_current=False)
+    # A player's day in one game is small, and longer blocks leave fewer to carry values over.
+    block, score, place = time_block(F.col("timestamp"), "day"), F.col("score"), F.col("place")
+    ordered = running_values(scores.withColumn("score", normalized_score(score)), CAREER, SEQ, {
+        "place": ("count", None, True), "best_before": ("max", score, False), "before": ("last", score, False)}, block)
     # A climb starts at each score that does not beat the one before it.
     start = F.when(F.col("before").isNull() | (score <= F.col("before")), place)
     ordered = running(ordered, CAREER, SEQ, start, "max", block, "climb_start")

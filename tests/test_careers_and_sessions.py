@@ -8,6 +8,7 @@ import random
 import pytest
 
 from rillflow.plans import patient_sessions, player_progress
+from tests.compare import shuffles
 
 START = dt.datetime(2025, 2, 1, 22)
 
@@ -60,3 +61,8 @@ def test_sessions(spark):
         minutes = (end - start).total_seconds() / 60
         assert (r.ended_at, r.pulses, r.fevers) == (end, count, sum(p == patient and start <= at <= end for p, at, *_ in fevers))
         assert r.mean_rate == (pytest.approx((count - 1) / minutes) if minutes else None)
+
+
+def test_careers_need_few_shuffles(spark):
+    schema = "player_id long, product_id long, player_name string, score double, timestamp timestamp, partition int, offset long"
+    assert shuffles(player_progress.progress_of(spark.createDataFrame([], schema))) <= 13
