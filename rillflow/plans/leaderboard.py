@@ -19,7 +19,7 @@ keys, and key counts (exact, approximate and per shard).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.hashing import key_hash_partition
@@ -126,24 +126,27 @@ def product_catalogue(product_log: DataFrame) -> DataFrame:
             .select(F.col("entity_key").alias("product_key"), "product_id", "game_name"))
 
 
-def enrich(scores: DataFrame, player_log: DataFrame, product_log: DataFrame) -> DataFrame:
+def enrich(scores: DataFrame, player_log: DataFrame, product_log: DataFrame, of_games: dict[str, Column] | None = None) -> DataFrame:
     """Accepted scores with player (as of the score) and game (catalogue snapshot).
 
     Columns: topic, partition, offset, timestamp, product_key (the score's
     product id as text), player_id, player_name, product_id, game_name, score.
+    ``of_games`` names further columns, worked out once per game of the catalogue.
     """
     # The catalogue is joined first: it is a replicated lookup and drops
     # scores of unknown games before the larger player join.
     keyed = scores.withColumn("product_key", F.col("product_id").cast("string")).drop("product_id")
-    return with_players_asof(lookup_join(keyed, product_catalogue(product_log), "product_key"), player_log)
+    games = product_catalogue(product_log).withColumns(of_games or {})
+    return with_players_asof(lookup_join(keyed, games, "product_key"), player_log)
 
 
-def enriched_scores(spark: SparkSession, tables_dir: str, outcomes: DataFrame | None = None) -> DataFrame:
+def enriched_scores(spark: SparkSession, tables_dir: str, outcomes: DataFrame | None = None,
+                    of_games: dict[str, Column] | None = None) -> DataFrame:
     """All accepted scores of the stored log, enriched; ``outcomes`` if they are decoded already."""
     # Copies of player and game records change no latest value, so they may stay.
     players, products = (read_table(spark, tables_dir, name) for name in ("player_log", "product_log"))
     scores = (outcomes or kept_outcomes(spark, tables_dir)).where(F.col("outcome") == "accepted").drop("outcome")
-    return enrich(scores, players, products)
+    return enrich(scores, players, products, of_games)
 
 
 # ---------------------------------------------------------------- queries
@@ -213,12 +216,12 @@ def publish_boards(spark: SparkSession, tables_dir: str, output: str | None = No
     and ``offset`` and the board as an array.
     """
     outcomes = kept_outcomes(spark, tables_dir)
-    scores = enriched_scores(spark, tables_dir, outcomes)
+    scores = enriched_scores(spark, tables_dir, outcomes, {"log_partition": route(F.col("product_key").cast("binary"))})
     folder = output_folder(scores, HIGH_SCORES, output)
     write_part(rejected(outcomes), folder, "rejects")
-    target = route(F.col("product_key").cast("binary"))
-    scores = write_part(scores.withColumn("log_partition", target), folder, "scores")
-    numbered = running(scores, ["log_partition"], SEQ, None, "count", time_block(F.col("timestamp")), "log_offset")
+    scores = write_part(scores, folder, "scores")
+    # A log partition takes in many games, so its blocks are short.
+    numbered = running(scores, ["log_partition"], SEQ, None, "count", time_block(F.col("timestamp"), "minute"), "log_offset")
     boards = board_changelog(numbered, "product_key", "score", SEQ, ENTRY, ["log_partition", "log_offset"], BOARD_SIZE)
     value = F.to_json(F.struct(F.col("board").alias("high_scores")))
     records = as_records(boards, HIGH_SCORES, F.col("product_key"), value, F.col("timestamp"),

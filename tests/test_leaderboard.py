@@ -130,3 +130,11 @@ def test_stream_with_restarts_equals_batch_boards(spark, scratch, tables):
                                                 "score")
     boards = L.leaderboard_boards(spark, tables)
     assert streamed.exceptAll(boards).count() == 0 and boards.exceptAll(streamed).count() == 0
+
+
+def test_columns_of_games_reach_their_scores(spark, scratch):
+    write_log(scratch, "player_log", [("players", 0, 1, 0, "7", {"id": 7, "name": "Ada"})])
+    write_log(scratch, "product_log", [("products", 0, i, 0, str(i), {"id": i, "name": f"game {i}"}) for i in (1, 2)])
+    write_log(scratch, "score_log", [("scores", 0, i, 10, None, {"score": 5, "product_id": i, "player_id": 7}) for i in (1, 2)])
+    found = L.enriched_scores(spark, scratch, of_games={"size": F.length("game_name"), "twice": F.col("product_id") * 2}).collect()
+    assert {(r.offset, r.size, r.twice) for r in found} == {(1, 6, 2), (2, 6, 4)}
