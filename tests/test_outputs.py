@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rillflow.operators.topk import board_changelog
 from rillflow.plans import consumers, leaderboard, records, shipping, twins, vitals
+from rillflow.sources import outputs
 from tests.logs import at, iso, write_log
 
 REP, DES = "reported-state-events", "desired-state-events"
@@ -159,3 +160,23 @@ def test_the_last_record_of_each_device_is_its_current_twin(spark, scratch):
     sides = ["desired_timestamp", "desired_wind", "desired_power", "reported_timestamp", "reported_wind", "reported_power"]
     last = log.groupBy("row.device_id").agg(F.max_by("row", "offset").alias("r")).select("device_id", *(f"r.{c}" for c in sides))
     assert sorted(map(str, last.collect())) == sorted(map(str, twins.twin_snapshot(spark, scratch).select("device_id", *sides).collect()))
+
+
+def test_shuffles_of_a_job_grow_with_its_input(spark, scratch):
+    """Tables of made-up numbers; splits are made small, so that little data counts as much."""
+    parts, small = {}, {"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        for n in (100_000, 400_000):
+            path = os.path.join(scratch, f"day 1/{n}")
+            spark.range(n).select(F.rand(n).alias("x")).write.parquet(path)
+            parts[n] = outputs.shuffle_parts(spark.read.parquet(path).groupBy("x").count())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert parts[400_000] >= 3 * parts[100_000] > 8
+    written = outputs.write_part(spark.read.parquet(path).groupBy("x").count(), scratch, "counts")
+    assert written.count() == 400_000
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
