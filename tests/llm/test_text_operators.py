@@ -211,6 +211,39 @@ def test_passages_of_common_parts(spark):
     assert {frozenset((r.doc_id, r.other_id)) for r in found if r.end_word - r.start_word >= 75} == {frozenset((i, i + 1)) for i in range(0, len(texts), 152)}
 
 
+def test_passages_of_texts_made_from_common_sentences(spark):
+    """Made-up texts of shuffled stock sentences, too short to be passages: pairs that have four in the same order are all found."""
+    rng = random.Random(13)
+    stock = [" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(12)) for _ in range(120)]
+    texts = []
+    for _ in range(150):
+        run = rng.sample(stock, 4)
+        texts += [" ".join(rng.sample(stock, 8) + run + rng.sample(stock, 8)) for _ in range(2)]
+    runs = defaultdict(set)
+    for i, text in enumerate(texts):
+        w = text.split()
+        for j in range(len(w) - 47):
+            runs[tuple(w[j:j + 48])].add(i)
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    group = {d: r.group_id for r in found for d in (r.doc_id, r.other_id)}
+    linked = [ids for ids in runs.values() if len(ids) > 1]
+    assert len(linked) >= 150
+    assert [ids for ids in linked if len({group.get(i, -1 - i) for i in ids}) > 1] == []
+
+
+def test_groups_of_passages_and_copies(spark):
+    """Made-up texts: three share a passage, one of them twice in the table, and two copies share nothing else."""
+    rng = random.Random(14)
+
+    def words(n):
+        return " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+
+    shared, alone = words(60), words(50)
+    texts = [words(90), *(f"{words(20)} {shared} {words(20)}" for _ in range(3)), alone, alone]
+    found = passages.shared_passages(spark.createDataFrame([*enumerate(texts), (6, texts[3])], "doc_id long, text string")).collect()
+    assert {(d, r.group_id) for r in found for d in (r.doc_id, r.other_id)} == {(1, 1), (2, 1), (3, 1), (6, 1), (4, 4), (5, 4)}
+
+
 def test_chain_prefers_matches_in_order():
     import numpy as np
 
