@@ -244,6 +244,33 @@ def test_groups_of_passages_and_copies(spark):
     assert {(d, r.group_id) for r in found for d in (r.doc_id, r.other_id)} == {(1, 1), (2, 1), (3, 1), (6, 1), (4, 4), (5, 4)}
 
 
+def test_passages_do_not_depend_on_copies(spark):
+    """Made-up texts that repeat a passage: copies of one add their own rows and change no others."""
+    rng = random.Random(15)
+
+    def words(n):
+        return " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+
+    part = words(50)
+    texts = [" ".join(x for _ in range(n) for x in (part, words(9))) for n in (3, 5)]
+
+    def found(copies):
+        rows = [*enumerate(texts), *((i, texts[i % 2]) for i in range(2, 2 + copies))]
+        return Counter(r for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect() if not r.copy)
+
+    assert found(0) and found(0) == found(40)
+
+
+def test_long_seed_lists_are_matched_in_parts():
+    import pyarrow as pa
+
+    seeds = pa.array([list(range(i << 32, (i + 1000) << 32, 1 << 32)) for i in range(300)], pa.list_(pa.int64()))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300)), pa.array(range(300)), seeds, seeds], ["doc", "owner", "seeds", "other_seeds"])
+    parts = list(passages._chains(iter([batch])))
+    assert sum(x.num_rows for x in parts) == 300
+    assert max(x.num_rows for x in parts) < 100
+
+
 def test_chain_prefers_matches_in_order():
     import numpy as np
 
