@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import random
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from rillflow.operators.topk import board_changelog
 from rillflow.plans import consumers, leaderboard, records, shipping, twins, vitals
 from rillflow.sources import outputs
+from tests.compare import shuffles
 from tests.logs import at, iso, write_log
 
 REP, DES = "reported-state-events", "desired-state-events"
@@ -100,6 +102,49 @@ def test_drift_lasts_until_the_powers_agree(spark, scratch):
     assert got == [(1, False, 2, "ON", "OFF", 2), (4, True, None, "OFF", "ON", 2)]
 
 
+def _drifts(rows: list[tuple]) -> set:
+    """Drift periods by a plain walk over each device's events."""
+    found, devices = set(), {}
+    for row in dict.fromkeys((*r[:5], json.dumps(r[5])) for r in rows):
+        devices.setdefault(row[4], []).append(row)
+    for device, own in devices.items():
+        power, began, n = {}, None, 0
+        for topic, partition, offset, t, _, text in sorted(own, key=lambda r: (r[3], r[2], r[0])):
+            state = json.loads(text)
+            hot = topic == REP and isinstance(state, dict) and (state["wind_speed_mph"] or 0) > 50
+            for signal in (False, True) if hot else (False,):
+                kind, now = ("DESIRED", "OFF") if signal else (state["type"], state["power"]) if isinstance(state, dict) else (None, None)
+                if device is None or kind not in ("DESIRED", "REPORTED"):
+                    continue
+                n, power[kind] = n + 1, now if now in ("ON", "OFF") else None
+                both = power.get("DESIRED"), power.get("REPORTED")
+                if None not in both and both[0] != both[1]:
+                    began = began or (device, topic, partition, offset, signal, at(t), *both, n)
+                elif began:
+                    found.add((*began[:-1], at(t), n - began[-1]))
+                    began = None
+        if began:
+            found.add((*began[:-1], None, n + 1 - began[-1]))
+    return found
+
+
+def test_drift_matches_a_plain_walk_over_few_shuffles(spark, scratch, monkeypatch):
+    """Made-up states of a busy device and others, with nulls, unknown words, text that is no state, and copies."""
+    pick = random.Random(4)
+    rows = [(pick.choice([REP, REP, DES]), i % 2, i, i * 300 // 7 * 7, pick.choice(["W1", "W1", "W1", "W2", "", None]),
+             pick.choice([_state(pick.choice(["ON", "OFF", "OFF", None, "IDLE"]), pick.choice(["REPORTED", "DESIRED", None, "?"]),
+                                 pick.choice([None, 50.0, 51.0, 9.0]))] * 9 + ["no state"])) for i in range(600)]
+    rows += rows[5:50]
+    write_log(scratch, "turbine_log", rows)
+    plans = []
+    monkeypatch.setattr(twins, "write_part", lambda df, *at: plans.append(df) or outputs.write_part(df, *at))
+    plans.append(twins.twin_drift(spark, scratch))
+    got = [(r.device_id, r.topic, r.partition, r.offset, r.is_signal, r.started_at.astimezone(dt.timezone.utc), r.desired_power, r.reported_power,
+            r.ended_at and r.ended_at.astimezone(dt.timezone.utc), r.events) for r in plans[-1].collect()]
+    assert len(got) == len(set(got)) > 30 and set(got) == _drifts(rows)
+    assert sum(map(shuffles, plans)) < 20
+
+
 def test_twins_signals_and_store_are_written(spark, scratch):
     write_log(scratch, "turbine_log", [(REP, 0, 1, 1, "W", _state("ON", "REPORTED", 60.0)), (REP, 0, 2, 2, None, _state("ON", "REPORTED", 60.0))])
     output = os.path.join(scratch, "out")
