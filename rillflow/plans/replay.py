Read and store each log once in replay_logs

Symptom: replay_logs read 27.8 million rows to write clean copies of logs that hold 4.6 million records.
Evidence: Records without repeats were stored and read back twice before they were numbered, the input was read again for its last offsets, and all clean records were shuffled by partition and sorted to translate the positions of a consumer that has read everything.
Fix: Number the records and count their blocks from one shuffle without storing them in between, and translate those positions from the last record of each partition.
Effect: at 1 GB of input CPU 856 -> 620 s, shuffle 4.34 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.93 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 741 -> 503 MB; at 6 GB of input CPU 3305 -> 2909 s, shuffle 26.35 -> 23.81 GB, spill 9.57 -> 4.39 GB, read 29.22 -> 17.53 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 1644 -> 1644 MB; with hot keys, at 1 GB of input CPU 745 -> 613 s, shuffle 4.34 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.93 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 741 -> 503 MB.

@@ -37,7 +37,11 @@ def once(log: DataFrame) -> DataFrame:
 
 
 def renumbered(records: DataFrame) -> DataFrame:
-    """Records with offsets from 0, without gaps, in the order of ``source_offset``."""
+    """Records with offsets from 0, without gaps, in the order of ``source_offset``.
+
+    The rows and the counts of their blocks come from the same shuffle if
+    ``records`` ends in one, so they need not be stored first.
+    """
     numbered = running(records, PARTITION, ["source_offset"], None, "count", offset_block(F.col("source_offset")), "place")
     return numbered.select(*PARTITION, (F.col("place") - 1).cast("bigint").alias("offset"), "source_offset", *PAYLOAD)
 
@@ -65,9 +69,11 @@ def replay_logs(spark: SparkSession, tables_dir: str, output: str | None = None,
     for name in LOGS:
         log = read_table(spark, tables_dir, name)
         folder = folder or output_folder(log, "replay-logs", output)
-        copies.append(write_part(renumbered(kept(once(log), f"replay-{name}")), folder, f"{name}.parquet"))
-    clean = reduce(DataFrame.unionByName, copies)
+        copies.append(write_part(renumbered(once(log)), folder, f"{name}.parquet"))
+    clean = reach = reduce(DataFrame.unionByName, copies)
     if commits is None:
-        commits = reduce(DataFrame.unionByName, [next_offsets(read_table(spark, tables_dir, name)) for name in LOGS])
-    write_part(translated_positions(commits, clean), folder, "commits")
+        # The position of that consumer depends on the last record of each partition alone; both offsets are highest there.
+        reach = kept(clean.groupBy(*PARTITION).agg(F.max("offset").alias("offset"), F.max("source_offset").alias("source_offset")), "replay-ends")
+        commits = next_offsets(reach.withColumn("offset", F.col("source_offset")))
+    write_part(translated_positions(commits, reach), folder, "commits")
     return clean

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from rillflow.plans import replay
 from rillflow.plans.consumers import LOGS, log_health
+from rillflow.sources import outputs
 from rillflow.sources.logs import read_table
 from tests.logs import at, enc, write_log
 
@@ -48,6 +49,32 @@ def test_every_record_is_written_once_without_gaps(spark, scratch):
     assert sorted(collected(replay.replay_logs(spark, scratch, out, commits)), key=str) == sorted(rows, key=str)
 
 
+def test_a_consumer_that_has_read_everything_goes_on_at_the_end(spark, scratch):
+    """Also where the last records of a partition were sent before, so that the clean copy has fewer."""
+    for name in LOGS:
+        write_log(scratch, name, [*ROWS, ("a", 0, 2_000_009, 0, None, "x")] if name == "turbine_log" else [])
+    clean = replay.replay_logs(spark, scratch, f"{scratch}/clean")
+    positions = {(r.topic, r.partition): r.next_offset for r in spark.read.parquet(f"{scratch}/clean/commits").collect()}
+    assert positions == Counter((r.topic, r.partition) for r in clean.collect()) == {("a", 0): 4, ("a", 1): 3, ("b", 1): 2}
+
+
+def test_each_log_is_read_and_stored_once(spark, scratch, monkeypatch):
+    for name in LOGS:
+        write_log(scratch, name, [(name, 0, 4, 0, "k", "v"), (name, 0, 4, 0, "k", "v"), (name, 0, 6, 0, "k", "v")])
+    written = []
+    for module in (replay, outputs):
+        monkeypatch.setattr(module, "write_part", lambda df, folder, part, write=outputs.write_part: written.append((df, part)) or write(df, folder, part))
+    clean = replay.replay_logs(spark, scratch)
+    assert {(r.topic, r.offset, r.source_offset) for r in clean.collect()} == {(name, 0, 4) for name in LOGS}
+    # One part for each log, the ends of the partitions and the committed positions.
+    assert sorted(part for _, part in written) == sorted([*(f"{name}.parquet" for name in LOGS), "rows", "commits"])
+    for df, part in written:
+        if part.endswith(".parquet"):
+            df.collect()
+            final = df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+            assert (final.count("FileScan parquet"), final.count("ReusedExchange")) == (1, 1)
+
+
 def test_a_clean_copy_is_healthy_and_complete(spark, tables, scratch):
     clean = replay.replay_logs(spark, tables, f"{scratch}/clean")
     before = log_health(reduce(DataFrame.unionByName, [read_table(spark, tables, n) for n in LOGS])).collect()
