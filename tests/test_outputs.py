@@ -142,7 +142,7 @@ def test_drift_matches_a_plain_walk_over_few_shuffles(spark, scratch, monkeypatc
     got = [(r.device_id, r.topic, r.partition, r.offset, r.is_signal, r.started_at.astimezone(dt.timezone.utc), r.desired_power, r.reported_power,
             r.ended_at and r.ended_at.astimezone(dt.timezone.utc), r.events) for r in plans[-1].collect()]
     assert len(got) == len(set(got)) > 30 and set(got) == _drifts(rows)
-    assert sum(map(shuffles, plans)) < 20
+    assert sum(map(shuffles, plans)) < 16
 
 
 def test_twins_signals_and_store_are_written(spark, scratch):
